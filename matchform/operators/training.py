@@ -16,23 +16,26 @@ HOLDOUT_SEASON = "2024-2025"
 FOLDS = 5
 
 
-def labelled_features(frame: DataFrame, with_rating_features: bool = True, holdout: str = HOLDOUT_SEASON) -> DataFrame:
+def labelled_features(
+    frame: DataFrame, with_rating_features: bool = True, holdout: str = HOLDOUT_SEASON, extra: Sequence[str] = ()
+) -> DataFrame:
     """Finished features of a feature frame with the coded result and the split.
 
     The label travels on the match's own row from the current version of the
     match, so features and labels can never be paired by position.  Matches
     whose result is not exactly H, D or A are dropped.  ``match_date`` is
-    kept for ordering the cross-validation folds.
+    kept for ordering the cross-validation folds; ``extra`` columns of the
+    frame are kept after the features.
     """
     done = feat.finish_features(
         frame.withColumn("label", X.encode_result("FTR")),
         with_rating_features,
-        keep=("match_id", "Season", "match_date", "label"),
+        keep=("match_id", "Season", "match_date", "label", *extra),
     )
     split = F.when(F.col("Season").contains(holdout), F.lit("test")).otherwise(F.lit("train"))
     cols = feat.feature_columns(with_rating_features)
     return done.filter(F.col("label").isNotNull()).select(
-        "match_id", "Season", "match_date", split.alias("split"), "label", *cols
+        "match_id", "Season", "match_date", split.alias("split"), "label", *cols, *extra
     )
 
 
