@@ -55,9 +55,15 @@ def result_flag(result: Column | str, value: str) -> Column:
     return F.when(_col(result) == value, F.lit(1)).otherwise(F.lit(0))
 
 
+def known_odds(odds: Column | str) -> Column:
+    """Decimal odds as a double, with NaN read as missing (NaN > 0 is true in Spark)."""
+    o = _col(odds).cast("double")
+    return F.when(~F.isnan(o), o)
+
+
 def inverse_odds(odds: Column | str) -> Column:
-    """Implied probability 1 / odds, null when the odds are null or 0."""
-    return F.try_divide(F.lit(1.0), _col(odds).cast("double"))
+    """Implied probability 1 / odds, null when the odds are null, NaN or 0."""
+    return F.try_divide(F.lit(1.0), known_odds(odds))
 
 
 def encode_result(result: Column | str) -> Column:
@@ -70,6 +76,6 @@ def encode_result(result: Column | str) -> Column:
 
 
 def expected_value(prob: Column | str, odds: Column | str) -> Column:
-    """Profit per unit staked: prob x odds - 1; null when the odds are null or 0."""
-    o = _col(odds)
+    """Profit per unit staked: prob x odds - 1; null when the odds are null, NaN or 0."""
+    o = known_odds(odds)
     return F.when(o != 0, _col(prob) * o - F.lit(1.0))

@@ -178,9 +178,13 @@ def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("match_i
     scored = model.transform(rows)
     probs = vector_to_array("probability")
     out = scored.select(*keep, probs[0].alias("prob_home"), probs[1].alias("prob_draw"), probs[2].alias("prob_away"))
-    h, d, a = F.col("prob_home"), F.col("prob_draw"), F.col("prob_away")
-    prediction = F.when((h >= d) & (h >= a), F.lit(0.0)).when(d >= a, F.lit(1.0)).otherwise(F.lit(2.0))
-    return out.withColumn("prediction", prediction)
+    return out.withColumn("prediction", predicted_label("prob_home", "prob_draw", "prob_away"))
+
+
+def predicted_label(home: str, draw: str, away: str) -> F.Column:
+    """The label of highest probability; an exact tie goes to the lower label."""
+    h, d, a = F.col(home), F.col(draw), F.col(away)
+    return F.when((h >= d) & (h >= a), F.lit(0.0)).when(d >= a, F.lit(1.0)).otherwise(F.lit(2.0))
 
 
 def save_model(model: PipelineModel, path: str) -> None:
