@@ -15,13 +15,16 @@ a broadcast lookup when their size bound allows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions import expressions as X
 from matchform.functions import sql as S
 from matchform.operators.cleaning import RATING_VALUES, dated_matches
 from matchform.operators.joins import lookup_join
+from matchform.operators.windows import HOT_SERIES_ROWS, hot_series_by_venue, with_trailing_means
 
 # The ten model features, in model order.
 FEATURES = (
@@ -60,15 +63,31 @@ FORM_ROWS = 5
 WIN_RATE_ROWS = 3
 
 
+# Current-version columns the feature jobs read; pruning them before the
+# current-version pick keeps the scan and the shuffle narrow.
+FEATURE_INPUT_COLUMNS = (
+    "Div", "Season", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "FTR", "HST", "AST", "B365H", "B365D", "B365A",
+)
+
+
+@dataclass(frozen=True)
+class HotSeries:
+    """(Season, team) series of each venue long enough to be split by day."""
+
+    home: tuple = ()
+    away: tuple = ()
+
+    @classmethod
+    def of(cls, raw: DataFrame, hot_rows: int = HOT_SERIES_ROWS) -> HotSeries:
+        found = hot_series_by_venue(raw, hot_rows)
+        return cls(tuple(found["HomeTeam"]), tuple(found["AwayTeam"]))
+
+
 def frame_bounds(rows: int, include_current: bool) -> tuple[int, int]:
     """Row offsets of a trailing frame of ``rows`` matches."""
     return (-(rows - 1), 0) if include_current else (-rows, -1)
 
 
-def series_window(team: str, order: tuple[str, ...] = ("match_date", "match_id")) -> Window:
-    return Window.partitionBy("Season", team).orderBy(*order)
-
-
 def with_points(matches: DataFrame) -> DataFrame:
     """Add each side's points and the home-win and away-win flags."""
     return matches.withColumns(
@@ -81,28 +100,26 @@ def with_points(matches: DataFrame) -> DataFrame:
     )
 
 
-def _series_means(team: str, stats, flag: str, flag_out: str, include_current: bool) -> dict[str, Column]:
-    w = series_window(team)
-    lo, hi = frame_bounds(FORM_ROWS, include_current)
-    lo3, hi3 = frame_bounds(WIN_RATE_ROWS, include_current)
-    known = F.col(team).isNotNull()
-    out = {name: F.when(known, F.avg(src).over(w.rowsBetween(lo, hi))) for name, src in stats}
-    out[flag_out] = F.when(known, F.avg(flag).over(w.rowsBetween(lo3, hi3)))
-    return out
+def _series_means(stats, flag: str, flag_out: str, include_current: bool) -> dict[str, tuple[str, tuple[int, int]]]:
+    means = {name: (src, frame_bounds(FORM_ROWS, include_current)) for name, src in stats}
+    means[flag_out] = (flag, frame_bounds(WIN_RATE_ROWS, include_current))
+    return means
 
 
-def with_home_form(matches: DataFrame, include_current: bool = True) -> DataFrame:
-    """Add the home team's five-match form means and three-match win share."""
-    return matches.withColumns(
-        _series_means("HomeTeam", HOME_FORM, "Home_Win", "Home_Last3_Wins", include_current)
-    )
+def with_home_form(matches: DataFrame, include_current: bool = True, hot=()) -> DataFrame:
+    """Add the home team's five-match form means and three-match win share.
+
+    ``hot`` lists (Season, HomeTeam) series to split by day (see
+    :mod:`matchform.operators.windows`).
+    """
+    means = _series_means(HOME_FORM, "Home_Win", "Home_Last3_Wins", include_current)
+    return with_trailing_means(matches, "HomeTeam", means, hot)
 
 
-def with_away_form(matches: DataFrame, include_current: bool = True) -> DataFrame:
+def with_away_form(matches: DataFrame, include_current: bool = True, hot=()) -> DataFrame:
     """Add the away team's five-match form means and three-match away-win share."""
-    return matches.withColumns(
-        _series_means("AwayTeam", AWAY_FORM, "Away_Win", "Away_Last3_Losses", include_current)
-    )
+    means = _series_means(AWAY_FORM, "Away_Win", "Away_Last3_Losses", include_current)
+    return with_trailing_means(matches, "AwayTeam", means, hot)
 
 
 def with_form_differentials(df: DataFrame) -> DataFrame:
@@ -159,10 +176,12 @@ def feature_frame(
     ratings: DataFrame | None = None,
     ratings_bound: int | None = None,
     include_current: bool = True,
+    hot: HotSeries | None = None,
 ) -> DataFrame:
     """Every dated current match with all form, price and rating columns, nulls kept."""
+    hot = hot or HotSeries()
     df = with_points(dated_matches(latest))
-    df = with_away_form(with_home_form(df, include_current), include_current)
+    df = with_away_form(with_home_form(df, include_current, hot.home), include_current, hot.away)
     df = with_implied_probabilities(with_form_differentials(df))
     if ratings is not None:
         df = with_ratings(df, ratings, ratings_bound)
@@ -184,36 +203,43 @@ def match_features(
     ratings: DataFrame | None = None,
     ratings_bound: int | None = None,
     include_current: bool = True,
+    hot: HotSeries | None = None,
 ) -> DataFrame:
     """The model features of every dated current match, keyed by match_id and Season."""
-    frame = feature_frame(latest, ratings, ratings_bound, include_current)
+    frame = feature_frame(latest, ratings, ratings_bound, include_current, hot)
     return finish_features(frame, ratings is not None)
 
 
-def rolling_home_form(latest: DataFrame, include_current: bool = True) -> DataFrame:
-    df = with_home_form(with_points(dated_matches(latest)), include_current)
+def rolling_home_form(latest: DataFrame, include_current: bool = True, hot: HotSeries | None = None) -> DataFrame:
+    hot = hot or HotSeries()
+    df = with_home_form(with_points(dated_matches(latest)), include_current, hot.home)
     return df.select("match_id", "Season", "HomeTeam", *[name for name, _ in HOME_FORM])
 
 
-def rolling_away_form(latest: DataFrame, include_current: bool = True) -> DataFrame:
-    df = with_away_form(with_points(dated_matches(latest)), include_current)
+def rolling_away_form(latest: DataFrame, include_current: bool = True, hot: HotSeries | None = None) -> DataFrame:
+    hot = hot or HotSeries()
+    df = with_away_form(with_points(dated_matches(latest)), include_current, hot.away)
     return df.select("match_id", "Season", "AwayTeam", *[name for name, _ in AWAY_FORM])
 
 
-def recent_home_win_rate(latest: DataFrame, include_current: bool = True) -> DataFrame:
-    df = with_home_form(with_points(dated_matches(latest)), include_current)
+def recent_home_win_rate(latest: DataFrame, include_current: bool = True, hot: HotSeries | None = None) -> DataFrame:
+    hot = hot or HotSeries()
+    df = with_home_form(with_points(dated_matches(latest)), include_current, hot.home)
     return df.select("match_id", "Season", "HomeTeam", "Home_Last3_Wins")
 
 
-def recent_away_win_rate(latest: DataFrame, include_current: bool = True) -> DataFrame:
-    df = with_away_form(with_points(dated_matches(latest)), include_current)
+def recent_away_win_rate(latest: DataFrame, include_current: bool = True, hot: HotSeries | None = None) -> DataFrame:
+    hot = hot or HotSeries()
+    df = with_away_form(with_points(dated_matches(latest)), include_current, hot.away)
     return df.select("match_id", "Season", "AwayTeam", "Away_Last3_Losses")
 
 
-def form_differentials(latest: DataFrame, include_current: bool = True) -> DataFrame:
+def form_differentials(latest: DataFrame, include_current: bool = True, hot: HotSeries | None = None) -> DataFrame:
     """Goal, shots-on-target and points form differences before any null is filled."""
+    hot = hot or HotSeries()
     df = with_points(dated_matches(latest))
-    df = with_form_differentials(with_away_form(with_home_form(df, include_current), include_current))
+    df = with_home_form(df, include_current, hot.home)
+    df = with_form_differentials(with_away_form(df, include_current, hot.away))
     return df.select("match_id", "Season", "Diff_Goals", "Diff_Shots_Target", "Diff_Points")
 
 

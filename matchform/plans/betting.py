@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.operators import betting, cleaning, model, training as tr
+from matchform.operators import betting, cleaning, model
 from matchform.operators import features as feat
 from matchform.plans.inputs import latest_results, usable_ratings
 from matchform.plans.training import labelled_rows, train_prematch_model
@@ -20,7 +19,7 @@ BET_COLUMNS = ("match_id", "HomeTeam", "AwayTeam", "match_date", "B365H", "Prob_
 
 
 def _fixture_rows(spark: SparkSession, folder: str, played: bool) -> tuple[DataFrame, DataFrame]:
-    latest = latest_results(spark, folder)
+    latest = latest_results(spark, folder, feat.FEATURE_INPUT_COLUMNS)
     odds = cleaning.latest_fixture_odds(tables.fixture_odds(spark, folder))
     pick = betting.played_fixtures if played else betting.unplayed_fixtures
     return pick(odds, latest), latest
@@ -84,9 +83,7 @@ def value_bets(spark: SparkSession, folder: str) -> DataFrame:
 
 def backtest_value_bets(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the value-bet rule on the held-out season's played matches, per division."""
-    ratings, bound = usable_ratings(spark, folder)
-    frame = feat.feature_frame(latest_results(spark, folder), ratings, bound, include_current=False)
-    rows = tr.labelled_features(frame, extra=("Div", "B365H", "FTR")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = labelled_rows(spark, folder, include_current=False, extra=("Div", "B365H", "FTR"))
     fitted = model.fit_outcome_model(rows, frame_mode=model.FRAME_MODE_PREMATCH)
     test = rows.filter(F.col("split") == "test")
     scored = model.score(fitted, test, keep=("match_id", "Div", "B365H", "FTR"))
@@ -101,7 +98,7 @@ def settle_value_bets(spark: SparkSession, folder: str, model_path: str | None =
     rows = fixture_feature_frame(spark, folder, played=True)
     scored = score_fixture_rows(fitted, rows, keep=("match_id", "captured_at", "B365H"))
     bets = betting.value_bets(scored)
-    results = latest_results(spark, folder).select("match_id", "FTR")
+    results = latest_results(spark, folder, ("FTR",)).select("match_id", "FTR")
     settled = bets.join(results, "match_id", "left")
     return settled.select(
         "match_id", "captured_at", "B365H", "Prob_H", "EV", "FTR", betting.home_bet_profit().alias("profit")
@@ -120,7 +117,7 @@ def weekly_model_refresh(spark: SparkSession, folder: str, parallel_fits: int =
     odds = tables.fixture_odds(spark, folder)
     weeks = [r["week_start"] for r in odds.select(F.to_date("captured_at").alias("week_start")).distinct().collect()]
     rows = labelled_rows(spark, folder, include_current=False)
-    latest = latest_results(spark, folder)
+    latest = latest_results(spark, folder, feat.FEATURE_INPUT_COLUMNS)
     ratings, bound = usable_ratings(spark, folder)
 
     def one_week(week):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.operators import features as feat
-from matchform.plans.inputs import latest_results, usable_ratings
+from matchform.plans.inputs import feature_inputs
 from matchform.session import work_folder
 from matchform.sources import tables
 
@@ -31,9 +31,9 @@ def season_features(spark: SparkSession, folder: str, seasons: list[str]) -> Dat
     The season filter is on the leading window partition key, so Catalyst
     pushes it below the windows and into the Parquet scan.
     """
-    ratings, bound = usable_ratings(spark, folder)
-    latest = latest_results(spark, folder).filter(F.col("Season").isin(*seasons))
-    return feat.match_features(latest, ratings.filter(F.col("Season").isin(*seasons)), bound)
+    f = feature_inputs(spark, folder)
+    latest = f.latest.filter(F.col("Season").isin(*seasons))
+    return feat.match_features(latest, f.ratings.filter(F.col("Season").isin(*seasons)), f.ratings_bound, True, f.hot)
 
 
 def write_season_features(features: DataFrame, table_path: str) -> None:

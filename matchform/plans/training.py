@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 
 from matchform.operators import features as feat
 from matchform.operators import metrics, model, training as tr
-from matchform.plans.inputs import latest_results, usable_ratings
+from matchform.plans.inputs import feature_inputs
 from matchform.session import work_folder
 
 QUANTILE_LEVELS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
-def labelled_rows(spark: SparkSession, folder: str, include_current: bool = True) -> DataFrame:
+def labelled_rows(spark: SparkSession, folder: str, include_current: bool = True, extra=()) -> DataFrame:
     """Labelled, split feature rows of every decided, dated current match (persisted)."""
-    ratings, bound = usable_ratings(spark, folder)
-    frame = feat.feature_frame(latest_results(spark, folder), ratings, bound, include_current)
-    return tr.labelled_features(frame).persist(StorageLevel.MEMORY_AND_DISK)
+    f = feature_inputs(spark, folder)
+    frame = feat.feature_frame(f.latest, f.ratings, f.ratings_bound, include_current, f.hot)
+    return tr.labelled_features(frame, extra=extra).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:

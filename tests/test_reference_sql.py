@@ -95,3 +95,17 @@ def test_matches_reference_sql(spark, sf_small, duck_small, name, job, sql):
 def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, duck_odd, name, job, sql):
     assert os.path.isdir(odd_dir)
     assert_same(job(spark, odd_dir), duck_odd, sql) >= 0
+
+
+SPLIT_CASES = [
+    ("match_features", feature_jobs.match_features, features.MATCH_FEATURES_SQL),
+    ("prematch_features", feature_jobs.prematch_features, features.PREMATCH_FEATURES_SQL),
+    ("rolling_home_form", feature_jobs.rolling_home_form, features.ROLLING_HOME_FORM_SQL),
+    ("recent_away_win_rate", feature_jobs.recent_away_win_rate, features.RECENT_AWAY_WIN_RATE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", SPLIT_CASES, ids=[c[0] for c in SPLIT_CASES])
+def test_series_split_by_day_gives_the_same_rows(spark, odd_dir, duck_odd, name, job, sql):
+    # A threshold of two rows sends almost every series through the day-split path.
+    assert_same(job(spark, odd_dir, hot_rows=2), duck_odd, sql) >= 0
