@@ -79,6 +79,9 @@ class HotSeries:
 
     @classmethod
     def of(cls, raw: DataFrame, hot_rows: int = HOT_SERIES_ROWS) -> HotSeries:
+        # No series can be longer than the table; a Parquet count reads footers only.
+        if raw.count() <= hot_rows:
+            return cls()
         found = hot_series_by_venue(raw, hot_rows)
         return cls(tuple(found["HomeTeam"]), tuple(found["AwayTeam"]))
 
