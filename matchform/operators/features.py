@@ -387,3 +387,63 @@ FEATURE_SUMMARY_BY_SEASON_SQL = f"""WITH {feature_frame_sql(True)}, long AS (
 SELECT Season, feature, count(*) AS rows, count(*) FILTER (WHERE raw IS NULL) AS nulls,
        avg(coalesce(raw, 0)) AS mean, stddev_pop(coalesce(raw, 0)) AS std
 FROM long GROUP BY Season, feature"""
+
+
+# Per-venue form columns of the form table: (output name, home-series column, away-series column).
+FORM_TABLE_COLUMNS = (
+    ("goals_for", "Home_FTHG", "Away_FTAG"),
+    ("goals_against", "Home_FTAG", "Away_FTHG"),
+    ("shots_on_target_for", "Home_HST", "Away_AST"),
+    ("shots_on_target_against", "Home_AST", "Away_HST"),
+    ("points", "Home_Home_Pts", "Away_Away_Pts"),
+)
+
+
+def team_form_table(latest: DataFrame, hot: HotSeries | None = None) -> DataFrame:
+    """Each team's current five-match form per season and venue, after its latest dated match.
+
+    The windows are those of the match features (current match included);
+    the latest row of each series is picked with a partial aggregate.
+    """
+    hot = hot or HotSeries()
+    df = with_points(dated_matches(latest))
+    parts = []
+    for venue, team, fn, hot_keys, pick in (
+        ("home", "HomeTeam", with_home_form, hot.home, 1),
+        ("away", "AwayTeam", with_away_form, hot.away, 2),
+    ):
+        form = fn(df, True, hot_keys).filter(F.col(team).isNotNull())
+        state = F.struct("match_date", "match_id", *[F.col(c[pick]).alias(c[0]) for c in FORM_TABLE_COLUMNS])
+        last = form.groupBy("Season", F.col(team).alias("Team")).agg(
+            F.count("*").alias("matches"), F.max(state).alias("_s")
+        )
+        parts.append(
+            last.select(
+                "Season",
+                "Team",
+                F.lit(venue).alias("venue"),
+                "matches",
+                F.col("_s.match_date").alias("last_match_date"),
+                *[F.col(f"_s.{c[0]}").alias(c[0]) for c in FORM_TABLE_COLUMNS],
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
+TEAM_FORM_TABLE_SQL = f"""WITH {feature_frame_sql(True)},
+sides AS (
+  SELECT Season, HomeTeam AS Team, 'home' AS venue, match_date, match_id,
+         {", ".join(f"{h} AS {n}" for n, h, _ in FORM_TABLE_COLUMNS)},
+         count(*) OVER (PARTITION BY Season, HomeTeam) AS matches
+  FROM ff WHERE HomeTeam IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY Season, HomeTeam ORDER BY match_date DESC, match_id DESC) = 1
+  UNION ALL
+  SELECT Season, AwayTeam, 'away', match_date, match_id,
+         {", ".join(f"{a}" for _, _, a in FORM_TABLE_COLUMNS)},
+         count(*) OVER (PARTITION BY Season, AwayTeam)
+  FROM ff WHERE AwayTeam IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY Season, AwayTeam ORDER BY match_date DESC, match_id DESC) = 1
+)
+SELECT Season, Team, venue, matches, match_date AS last_match_date,
+       {", ".join(n for n, _, _ in FORM_TABLE_COLUMNS)}
+FROM sides"""

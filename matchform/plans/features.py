@@ -81,3 +81,9 @@ def feature_summary_by_season(spark: SparkSession, folder: str, hot_rows: int =
     f = feature_inputs(spark, folder, hot_rows)
     frame = feat.feature_frame(f.latest, f.ratings, f.ratings_bound, True, f.hot)
     return feat.feature_summary_by_season(frame)
+
+
+def team_form_table(spark: SparkSession, folder: str, hot_rows: int = HOT_SERIES_ROWS) -> DataFrame:
+    """Each team's current five-match home and away form per season."""
+    latest, hot = _frame(spark, folder, hot_rows)
+    return feat.team_form_table(latest, hot)

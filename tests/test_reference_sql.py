@@ -43,6 +43,7 @@ CASES = [
     ("form_differentials", feature_jobs.form_differentials, features.FORM_DIFFERENTIALS_SQL),
     ("implied_probabilities", feature_jobs.implied_probabilities, features.IMPLIED_PROBABILITIES_SQL),
     ("join_match_ratings", feature_jobs.join_match_ratings, features.JOIN_MATCH_RATINGS_SQL),
+    ("team_form_table", feature_jobs.team_form_table, features.TEAM_FORM_TABLE_SQL),
     ("feature_summary_by_season", feature_jobs.feature_summary_by_season, features.FEATURE_SUMMARY_BY_SEASON_SQL),
     ("league_table", analytics_jobs.league_table, analytics.LEAGUE_TABLE_SQL),
     ("home_advantage_by_division", analytics_jobs.home_advantage_by_division, analytics.HOME_ADVANTAGE_BY_DIVISION_SQL),
