@@ -2,10 +2,12 @@
 
 A fixture's form is its teams' form after their last played match of the
 season dated strictly before the fixture.  That is an as-of lookup: the
-played matches carry their form (their own match included) as a state, the
-fixtures are merged into the same series sorted before any match of their
-own date, and each fixture takes the last non-null state before it.  One
-window per venue does it, and fixtures never enter each other's frames.
+played matches carry their form (their own match included) as a state,
+reduced to the last state of each team and day; the fixture days are merged
+into the same series sorted before any match of their own date, and each
+takes the last non-null state before it.  One window per venue does it,
+fixtures never enter each other's frames, and the fixtures are joined back
+on (Season, team, day).
 """
 
 from __future__ import annotations
@@ -33,30 +35,34 @@ def played_fixtures(latest_odds: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def _asof_state(history: DataFrame, fixtures: DataFrame, team: str, state: list[str]) -> DataFrame:
+    """The team's state after its last played match dated before each fixture day.
+
+    Played matches are first reduced to the last state of each (Season, team,
+    day), and fixtures to their distinct (Season, team, day), so the window
+    holds at most two rows per calendar day of a series: a team with a huge
+    number of matches never puts them all into one task.
+    """
     hist = history.filter(F.col(team).isNotNull()).select(
-        "Season",
-        F.col(team).alias("_team"),
-        "match_date",
-        F.lit(1).alias("_kind"),
-        "match_id",
-        F.struct(*state).alias("_state"),
+        "Season", F.col(team).alias("_team"), "match_date", F.struct("match_id", F.struct(*state).alias("s")).alias("_m")
     )
-    state_type = hist.schema["_state"].dataType
-    fix = fixtures.select(
-        "Season",
-        F.col(team).alias("_team"),
-        "match_date",
-        F.lit(0).alias("_kind"),
-        "match_id",
-        F.lit(None).cast(state_type).alias("_state"),
+    days = hist.groupBy("Season", "_team", "match_date").agg(F.max("_m").alias("_m"))
+    state_type = days.schema["_m"].dataType["s"].dataType
+    played = days.select("Season", "_team", "match_date", F.lit(1).alias("_kind"), F.col("_m.s").alias("_state"))
+    wanted = (
+        fixtures.filter(F.col(team).isNotNull() & F.col("match_date").isNotNull())
+        .select("Season", F.col(team).alias("_team"), "match_date")
+        .distinct()
+        .select("Season", "_team", "match_date", F.lit(0).alias("_kind"), F.lit(None).cast(state_type).alias("_state"))
     )
     w = (
         Window.partitionBy("Season", "_team")
-        .orderBy("match_date", "_kind", "match_id")
+        .orderBy("match_date", "_kind")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    merged = hist.unionByName(fix).withColumn("_prev", F.last("_state", ignorenulls=True).over(w))
-    return merged.filter(F.col("_kind") == 0).select("match_id", *[F.col(f"_prev.{c}").alias(c) for c in state])
+    merged = played.unionByName(wanted).withColumn("_prev", F.last("_state", ignorenulls=True).over(w))
+    return merged.filter(F.col("_kind") == 0).select(
+        "Season", F.col("_team").alias(team), "match_date", *[F.col(f"_prev.{c}").alias(c) for c in state]
+    )
 
 
 def fixture_features(
@@ -70,7 +76,9 @@ def fixture_features(
     history = feat.with_away_form(feat.with_home_form(feat.with_points(dated_matches(latest)), True), True)
     home = _asof_state(history, fixtures, "HomeTeam", HOME_STATE)
     away = _asof_state(history, fixtures, "AwayTeam", AWAY_STATE)
-    out = fixtures.join(home, "match_id", "left").join(away, "match_id", "left")
+    out = fixtures.join(home, ["Season", "HomeTeam", "match_date"], "left").join(
+        away, ["Season", "AwayTeam", "match_date"], "left"
+    )
     out = feat.with_form_differentials(out).withColumn("Avg_Odds_Home_Prob", X.inverse_odds("B365H"))
     if ratings is not None:
         out = feat.with_ratings(out, ratings, ratings_bound)
