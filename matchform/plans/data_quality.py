@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.operators import cleaning
+from matchform.operators.windows import HOT_GROUP_ROWS
 from matchform.plans.inputs import latest_results
 from matchform.session import work_folder
 from matchform.sources import tables
@@ -20,9 +21,11 @@ def parse_match_dates(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.parse_match_dates(latest_results(spark, folder))
 
 
-def chronological_order(spark: SparkSession, folder: str) -> DataFrame:
+def chronological_order(spark: SparkSession, folder: str, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Each season's current matches numbered by date (unknown dates last), then match_id."""
-    return cleaning.chronological_order(parse_match_dates(spark, folder))
+    # The landed row count bounds the current matches; a Parquet count reads footers only.
+    bound = tables.match_results(spark, folder).count()
+    return cleaning.chronological_order(parse_match_dates(spark, folder), hot_rows, bound)
 
 
 def clean_team_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,8 +105,20 @@ SPLIT_CASES = [
     ("recent_away_win_rate", feature_jobs.recent_away_win_rate, features.RECENT_AWAY_WIN_RATE_SQL),
 ]
 
+# Thresholds below the largest date groups of the dirty tables, so the biggest
+# groups are ranked in several range pieces each.
+RANGE_PIECE_CASES = [
+    ("chronological_order", data_quality.chronological_order, cleaning.CHRONOLOGICAL_ORDER_SQL, 25),
+    ("stratified_folds", training_jobs.stratified_folds, training.STRATIFIED_FOLDS_SQL, 8),
+]
+
 
 @pytest.mark.parametrize("name,job,sql", SPLIT_CASES, ids=[c[0] for c in SPLIT_CASES])
 def test_series_split_by_day_gives_the_same_rows(spark, odd_dir, duck_odd, name, job, sql):
     # A threshold of two rows sends almost every series through the day-split path.
     assert_same(job(spark, odd_dir, hot_rows=2), duck_odd, sql) >= 0
+
+
+@pytest.mark.parametrize("name,job,sql,hot_rows", RANGE_PIECE_CASES, ids=[c[0] for c in RANGE_PIECE_CASES])
+def test_groups_ranked_in_range_pieces_give_the_same_rows(spark, odd_dir, duck_odd, name, job, sql, hot_rows):
+    assert_same(job(spark, odd_dir, hot_rows=hot_rows), duck_odd, sql) >= 0
