@@ -76,6 +76,7 @@ class HotSeries:
 
     home: tuple = ()
     away: tuple = ()
+    chunk_rows: int = HOT_SERIES_ROWS
 
     @classmethod
     def of(cls, raw: DataFrame, hot_rows: int = HOT_SERIES_ROWS) -> HotSeries:
@@ -83,7 +84,7 @@ class HotSeries:
         if raw.count() <= hot_rows:
             return cls()
         found = hot_series_by_venue(raw, hot_rows)
-        return cls(tuple(found["HomeTeam"]), tuple(found["AwayTeam"]))
+        return cls(tuple(found["HomeTeam"]), tuple(found["AwayTeam"]), hot_rows)
 
 
 def frame_bounds(rows: int, include_current: bool) -> tuple[int, int]:
@@ -109,20 +110,24 @@ def _series_means(stats, flag: str, flag_out: str, include_current: bool) -> dic
     return means
 
 
-def with_home_form(matches: DataFrame, include_current: bool = True, hot=()) -> DataFrame:
+def with_home_form(
+    matches: DataFrame, include_current: bool = True, hot=(), chunk_rows: int = HOT_SERIES_ROWS
+) -> DataFrame:
     """Add the home team's five-match form means and three-match win share.
 
-    ``hot`` lists (Season, HomeTeam) series to split by day (see
-    :mod:`matchform.operators.windows`).
+    ``hot`` lists (Season, HomeTeam) series to split into chunks of about
+    ``chunk_rows`` rows (see :mod:`matchform.operators.windows`).
     """
     means = _series_means(HOME_FORM, "Home_Win", "Home_Last3_Wins", include_current)
-    return with_trailing_means(matches, "HomeTeam", means, hot)
+    return with_trailing_means(matches, "HomeTeam", means, hot, chunk_rows)
 
 
-def with_away_form(matches: DataFrame, include_current: bool = True, hot=()) -> DataFrame:
+def with_away_form(
+    matches: DataFrame, include_current: bool = True, hot=(), chunk_rows: int = HOT_SERIES_ROWS
+) -> DataFrame:
     """Add the away team's five-match form means and three-match away-win share."""
     means = _series_means(AWAY_FORM, "Away_Win", "Away_Last3_Losses", include_current)
-    return with_trailing_means(matches, "AwayTeam", means, hot)
+    return with_trailing_means(matches, "AwayTeam", means, hot, chunk_rows)
 
 
 def with_form_differentials(df: DataFrame) -> DataFrame:
@@ -184,7 +189,8 @@ def feature_frame(
     """Every dated current match with all form, price and rating columns, nulls kept."""
     hot = hot or HotSeries()
     df = with_points(dated_matches(latest))
-    df = with_away_form(with_home_form(df, include_current, hot.home), include_current, hot.away)
+    df = with_home_form(df, include_current, hot.home, hot.chunk_rows)
+    df = with_away_form(df, include_current, hot.away, hot.chunk_rows)
     df = with_implied_probabilities(with_form_differentials(df))
     if ratings is not None:
         df = with_ratings(df, ratings, ratings_bound)
@@ -215,25 +221,25 @@ def match_features(
 
 def rolling_home_form(latest: DataFrame, include_current: bool = True, hot: HotSeries | None = None) -> DataFrame:
     hot = hot or HotSeries()
-    df = with_home_form(with_points(dated_matches(latest)), include_current, hot.home)
+    df = with_home_form(with_points(dated_matches(latest)), include_current, hot.home, hot.chunk_rows)
     return df.select("match_id", "Season", "HomeTeam", *[name for name, _ in HOME_FORM])
 
 
 def rolling_away_form(latest: DataFrame, include_current: bool = True, hot: HotSeries | None = None) -> DataFrame:
     hot = hot or HotSeries()
-    df = with_away_form(with_points(dated_matches(latest)), include_current, hot.away)
+    df = with_away_form(with_points(dated_matches(latest)), include_current, hot.away, hot.chunk_rows)
     return df.select("match_id", "Season", "AwayTeam", *[name for name, _ in AWAY_FORM])
 
 
 def recent_home_win_rate(latest: DataFrame, include_current: bool = True, hot: HotSeries | None = None) -> DataFrame:
     hot = hot or HotSeries()
-    df = with_home_form(with_points(dated_matches(latest)), include_current, hot.home)
+    df = with_home_form(with_points(dated_matches(latest)), include_current, hot.home, hot.chunk_rows)
     return df.select("match_id", "Season", "HomeTeam", "Home_Last3_Wins")
 
 
 def recent_away_win_rate(latest: DataFrame, include_current: bool = True, hot: HotSeries | None = None) -> DataFrame:
     hot = hot or HotSeries()
-    df = with_away_form(with_points(dated_matches(latest)), include_current, hot.away)
+    df = with_away_form(with_points(dated_matches(latest)), include_current, hot.away, hot.chunk_rows)
     return df.select("match_id", "Season", "AwayTeam", "Away_Last3_Losses")
 
 
@@ -241,8 +247,8 @@ def form_differentials(latest: DataFrame, include_current: bool = True, hot: Hot
     """Goal, shots-on-target and points form differences before any null is filled."""
     hot = hot or HotSeries()
     df = with_points(dated_matches(latest))
-    df = with_home_form(df, include_current, hot.home)
-    df = with_form_differentials(with_away_form(df, include_current, hot.away))
+    df = with_home_form(df, include_current, hot.home, hot.chunk_rows)
+    df = with_form_differentials(with_away_form(df, include_current, hot.away, hot.chunk_rows))
     return df.select("match_id", "Season", "Diff_Goals", "Diff_Shots_Target", "Diff_Points")
 
 
@@ -412,7 +418,7 @@ def team_form_table(latest: DataFrame, hot: HotSeries | None = None) -> DataFram
         ("home", "HomeTeam", with_home_form, hot.home, 1),
         ("away", "AwayTeam", with_away_form, hot.away, 2),
     ):
-        form = fn(df, True, hot_keys).filter(F.col(team).isNotNull())
+        form = fn(df, True, hot_keys, hot.chunk_rows).filter(F.col(team).isNotNull())
         state = F.struct("match_date", "match_id", *[F.col(c[pick]).alias(c[0]) for c in FORM_TABLE_COLUMNS])
         last = form.groupBy("Season", F.col(team).alias("Team")).agg(
             F.count("*").alias("matches"), F.max(state).alias("_s")

@@ -9,12 +9,15 @@ are handled differently, all exactly:
   into one partition per season.
 - Ordinary series are evaluated by one shuffle and sort on (Season, team),
   every frame of the venue in one ``Window`` node.
-- Hot series, those that could hold more than ``hot_rows`` rows, are split
-  by match day.  Each day chunk also receives the few rows just before it
-  (a halo, as long as the longest frame), so every chunk can be evaluated
-  independently and a hot series is spread over as many tasks as it has
-  days.  Hot candidates are found from key counts of the raw table, which
-  bound the current-version counts from above and cost one narrow scan.
+- Hot series, those that could hold more than ``hot_rows`` rows, are cut
+  into chunks of consecutive positions.  A row's position is the series'
+  rows on earlier days plus its rank within its day (large days are ranked
+  in range pieces, see :func:`rank_in_groups`).  Each chunk also receives
+  the few rows just before it (a halo, as long as the longest frame), so
+  every chunk is evaluated independently and no task holds more than a
+  chunk, however the matches fall on days.  Hot candidates are found from
+  key counts of the raw table, which bound the current-version counts from
+  above and cost one narrow scan.
 """
 
 from __future__ import annotations
@@ -73,8 +76,9 @@ def _plain(df: DataFrame, team: str, means) -> DataFrame:
     return salted.withColumns(cols).drop("_salt")
 
 
-def _chunked(rows: DataFrame, team: str, means) -> DataFrame:
+def _chunked(rows: DataFrame, team: str, means, chunk_rows: int) -> DataFrame:
     halo = max(-lo for _, (lo, _) in means.values())
+    size = max(chunk_rows, halo, 1)
     series = ["Season", team]
     days = rows.groupBy(*series, "match_date").agg(F.count("*").alias("_n"))
     by_series = Window.partitionBy(*series).orderBy("match_date")
@@ -83,19 +87,17 @@ def _chunked(rows: DataFrame, team: str, means) -> DataFrame:
     )
     # One row per hot series and match day: bounded by the hot keys times the calendar.
     starts = F.broadcast(days.select(*series, "match_date", "_start"))
-    ranked = rows.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(*series, "match_date").orderBy("match_id")) - 1
-    )
-    placed = ranked.join(starts, [*series, "match_date"]).withColumn("_pos", F.col("_start") + F.col("_rank"))
-    own = placed.withColumn("_day", F.col("match_date")).withColumn("_own", F.lit(True))
-    # A row is in the halo of every later day that starts at most `halo` positions after it.
-    targets = placed.withColumn("_target", F.explode(F.sequence(F.col("_pos") + 1, F.col("_pos") + halo)))
-    day_starts = starts.select(*series, F.col("match_date").alias("_day"), F.col("_start").alias("_target"))
-    halo_rows = targets.join(day_starts, [*series, "_target"]).drop("_target").withColumn("_own", F.lit(False))
+    ranked = rank_in_groups(rows, [*series, "match_date"], "match_id", days.select(*series, "match_date", "_n"))
+    placed = ranked.join(starts, [*series, "match_date"]).withColumn("_pos", F.col("_start") + F.col("_within"))
+    chunk = F.floor(F.col("_pos") / F.lit(size))
+    own = placed.withColumn("_chunk", chunk).withColumn("_own", F.lit(True))
+    # The last `halo` rows of a chunk are also the look-back rows of the next one.
+    tail = placed.filter(F.pmod(F.col("_pos"), F.lit(size)) >= size - halo)
+    halo_rows = tail.withColumn("_chunk", chunk + 1).withColumn("_own", F.lit(False))
     merged = own.unionByName(halo_rows)
-    spec = Window.partitionBy(*series, "_day").orderBy("_pos")
+    spec = Window.partitionBy(*series, "_chunk").orderBy("_pos")
     out = merged.withColumns(_frame_means(spec, means)).filter(F.col("_own"))
-    return out.drop("_day", "_own", "_pos", "_rank", "_start")
+    return out.drop("_chunk", "_own", "_pos", "_within", "_start")
 
 
 def with_trailing_means(
@@ -103,10 +105,12 @@ def with_trailing_means(
     team: str,
     means: Mapping[str, tuple[str, tuple[int, int]]],
     hot: Sequence[tuple[str, str]] = (),
+    chunk_rows: int = HOT_SERIES_ROWS,
 ) -> DataFrame:
     """Add ``out = mean of src over rows (lo, hi) of the team's series`` for each entry of ``means``.
 
-    ``hot`` lists the (Season, team) keys to split by day (see :func:`hot_series`).
+    ``hot`` lists the (Season, team) keys to split into chunks of about
+    ``chunk_rows`` rows (see :func:`hot_series`).
     """
     if not hot:
         return _plain(df, team, means)
@@ -115,7 +119,7 @@ def with_trailing_means(
     keys = F.broadcast(keys)
     cold = df.join(keys, ["Season", team], "left_anti")
     warm = df.join(keys, ["Season", team], "left_semi")
-    return _plain(cold, team, means).unionByName(_chunked(warm, team, means))
+    return _plain(cold, team, means).unionByName(_chunked(warm, team, means, chunk_rows))
 
 
 # Groups with more rows than this are ranked in range pieces.

@@ -114,8 +114,9 @@ RANGE_PIECE_CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", SPLIT_CASES, ids=[c[0] for c in SPLIT_CASES])
-def test_series_split_by_day_gives_the_same_rows(spark, odd_dir, duck_odd, name, job, sql):
-    # A threshold of two rows sends almost every series through the day-split path.
+def test_series_split_into_chunks_gives_the_same_rows(spark, odd_dir, duck_odd, name, job, sql):
+    # A threshold of two rows sends almost every series through the chunked path, in chunks of
+    # five positions (the longest look-back), so most frames reach into the previous chunk.
     assert_same(job(spark, odd_dir, hot_rows=2), duck_odd, sql) >= 0
 
 
