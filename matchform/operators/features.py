@@ -72,7 +72,7 @@ FEATURE_INPUT_COLUMNS = (
 
 @dataclass(frozen=True)
 class HotSeries:
-    """(Season, team) series of each venue long enough to be split by day."""
+    """(Season, team) series of each venue long enough to be cut into chunks, and the chunk size."""
 
     home: tuple = ()
     away: tuple = ()

@@ -27,7 +27,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Series longer than this are split by day.
+# Series longer than this are cut into chunks of about this many rows.
 HOT_SERIES_ROWS = 1_000_000
 # Number of window partitions that rows without a team are spread over.
 NULL_TEAM_SALT = 64
