@@ -1,0 +1,47 @@
+"""Connected components of a large graph, by alternating star steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchform.llm.common import saved
+
+
+def _min_neighbour(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("u").agg(F.min("v").alias("m"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the least node around it."""
+    both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = _min_neighbour(both).select("u", F.least("u", "m").alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the least of them."""
+    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    least = _min_neighbour(down)
+    moved = down.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of the edges ``(u, v)``; the root is the component's least node.
+
+    Each step is a pair of aggregates and joins over the remaining edges, and
+    their number falls towards one for each node.  Loops and repeated edges
+    are allowed; no edges give no rows.  Only a count and a checksum reach the
+    driver.
+    """
+    edges = edges.where("u <> v")
+    before = None
+    while True:
+        edges = saved(_small_star(_large_star(edges)), "components")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if now == before or not now[0]:
+            break
+        before = now
+    roots = edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+    return roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
