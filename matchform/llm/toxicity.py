@@ -1,8 +1,9 @@
 """Toxicity scores from weak supervision.
 
-Many weak voters look at a document: one for each insulting word or word stem
-that labelled documents single out, some for its writing style, and one that
-votes "clean" when no insult occurs.  A generative label model estimates how
+Many weak voters look at a document: one for each insulting word stem that
+labelled documents single out, some for its writing style, and one that votes
+"clean" when no insult occurs.  Some stems tell insults only where they come
+repeatedly, as their words also have harmless uses.  A generative label model estimates how
 accurate each voter is and how strongly voters repeat each other, and turns
 the votes into posterior labels.  A linear classifier is trained on those and
 scores every text.
@@ -28,15 +29,23 @@ THRESHOLD = 0.3
 FIT_ROWS = 20_000
 MAX_STEMS = 60
 STEM_LETTERS = (4, 5, 6, 7)
+REPEATS = (1, 2, 3)
 STYLES = ("several insults", "dense insults", "shouting", "exclaiming")
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+class Stem(NamedTuple):
+    """The first letters of insulting words, and how often they must occur in a document to count."""
+
+    letters: str
+    least: int
+
+
 class ToxicityModel(NamedTuple):
     """Word stems that voters look for, and the linear classifier over their votes."""
 
-    stems: tuple[str, ...]
+    stems: tuple[Stem, ...]
     weights: np.ndarray
     bias: float
 
@@ -46,15 +55,16 @@ class ToxicityModel(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def _insults(text: str, stems: tuple[str, ...]) -> Counter:
+def _insults(text: str, stems: tuple[Stem, ...]) -> Counter:
     line = " " + " ".join(_WORD.findall(text)) if not text.isascii() else " " + text.translate(_ASCII)
-    return Counter(i for _, i in automaton(tuple(f" {s}" for s in stems)).iter(line))
+    found = Counter(i for _, i in automaton(tuple(f" {s.letters}" for s in stems)).iter(line))
+    return Counter({i: n for i, n in found.items() if n >= stems[i].least})
 
 
 _ASCII = {i: " " for i in range(128) if not chr(i).isalpha()}
 
 
-def features(texts: list[str | None], stems: tuple[str, ...]) -> np.ndarray:
+def features(texts: list[str | None], stems: tuple[Stem, ...]) -> np.ndarray:
     """One row for each text: how often each stem occurs (as a logarithm), then the style marks."""
     out = np.zeros((len(texts), len(stems) + len(STYLES)), np.float64)
     for row, text in zip(out, texts, strict=True):
@@ -69,35 +79,44 @@ def features(texts: list[str | None], stems: tuple[str, ...]) -> np.ndarray:
 
 
 def _stem_counts(labelled: DataFrame) -> DataFrame:
-    """For each word and word stem, the number of toxic and of clean documents that hold it."""
+    """For each word stem, the number of toxic and of clean documents that hold it once, twice or more often."""
 
     def run(batches):
         for batch in batches:
             counts = (Counter(), Counter())
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-                words = set(_WORD.findall((text or "").lower()))
-                counts[toxic].update({w[:n] for w in words for n in STEM_LETTERS if len(w) >= n})
-            stems = list(counts[0] | counts[1])
+                words = Counter(_WORD.findall((text or "").lower()))
+                stems: Counter = Counter()
+                for word, n in words.items():
+                    for letters in STEM_LETTERS:
+                        if len(word) >= letters:
+                            stems[word[:letters]] += n
+                counts[toxic].update((stem, least) for stem, n in stems.items() for least in REPEATS if n >= least)
+            keys = list(counts[0] | counts[1])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(stems, pa.string()), *(pa.array([c[s] for s in stems], pa.int64()) for c in reversed(counts))],
-                names=["stem", "toxic", "clean"],
+                [
+                    pa.array([stem for stem, _ in keys], pa.string()),
+                    pa.array([least for _, least in keys], pa.int32()),
+                    *(pa.array([c[k] for k in keys], pa.int64()) for c in reversed(counts)),
+                ],
+                names=["stem", "least", "toxic", "clean"],
             )
 
-    found = labelled.select("text", "toxic").mapInArrow(run, "stem string, toxic long, clean long")
-    return found.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    found = labelled.select("text", "toxic").mapInArrow(run, "stem string, least int, toxic long, clean long")
+    return found.groupBy("stem", "least").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def choose_stems(counts: DataFrame, toxic: int, clean: int, most: int = MAX_STEMS) -> tuple[str, ...]:
+def choose_stems(counts: DataFrame, toxic: int, clean: int, most: int = MAX_STEMS) -> tuple[Stem, ...]:
     """The stems that point to toxic documents beyond chance, strongest first; none contains another."""
     share = toxic / max(1, toxic + clean)
     evidence = F.col("toxic") * F.log(F.col("toxic") / (F.col("toxic") + F.col("clean")) / share)
     strong = counts.where((F.col("toxic") >= 3) & (F.col("toxic") > 3 * F.col("clean"))).withColumn("evidence", evidence)
     # Above this level, chance alone gives less than one stem in a vocabulary of a hundred million.
-    best = strong.where("evidence > 9").orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").limit(most * 20).collect()
-    stems: list[str] = []
+    best = strong.where("evidence > 9").orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem", "least").limit(most * 20).collect()
+    stems: list[Stem] = []
     for row in best:
-        if len(stems) < most and not any(row.stem.startswith(s) or s.startswith(row.stem) for s in stems):
-            stems.append(row.stem)
+        if len(stems) < most and not any(row.stem.startswith(s.letters) or s.letters.startswith(row.stem) for s in stems):
+            stems.append(Stem(row.stem, row.least))
     return tuple(stems)
 
 
@@ -106,26 +125,25 @@ def label_posteriors(votes: np.ndarray, prior: float, rounds: int = 30) -> tuple
 
     ``votes`` has a row for each document and a column for each voter: 1 for
     toxic, -1 for clean, 0 for no opinion.  Expectation and maximisation steps
-    estimate the accuracies.  Correlations that the label leaves unexplained
-    are estimated between voters, and a voter that repeats others counts for
-    less.
+    estimate how often each voter speaks up on toxic and on clean documents.
+    What votes still have in common within a class is estimated as the
+    voters' correlation, and a voter that repeats others counts for less.
     """
-    given = votes != 0
-    sure = math.log(prior / (1 - prior))
+    given = (votes != 0).astype(float)
     posterior = np.where((votes > 0).any(axis=1), 0.9, 0.1)
-    weight = np.ones(votes.shape[1])
-    for turn in range(rounds):
-        agree = np.where(votes > 0, posterior[:, None], 1 - posterior[:, None]) * given
-        accuracy = np.clip((agree.sum(axis=0) + 4) / (given.sum(axis=0) + 5), 0.5, 0.999)
-        if turn >= 2:
-            rest = votes - (2 * posterior - 1)[:, None] * given * (2 * accuracy - 1)
-            spread = np.sqrt((rest**2).sum(axis=0)) + 1e-9
-            related = np.abs(rest.T @ rest) / np.outer(spread, spread)
-            np.fill_diagonal(related, 0)
-            weight = 1 / (1 + np.where(related > 0.2, related, 0).sum(axis=0))
-        margin = sure + votes @ (weight * np.log(accuracy / (1 - accuracy)))
+    sure = math.log(prior / (1 - prior))
+    for _ in range(rounds):
+        toxic, clean = posterior.sum(), (1 - posterior).sum()
+        on_toxic = (posterior @ given + 0.1) / (toxic + 0.2)
+        on_clean = ((1 - posterior) @ given + 0.1) / (clean + 0.2)
+        rest = given - np.outer(posterior, on_toxic) - np.outer(1 - posterior, on_clean)
+        spread = np.sqrt((rest**2).sum(axis=0)) + 1e-9
+        related = (rest.T @ rest / np.outer(spread, spread)) ** 2
+        np.fill_diagonal(related, 0)
+        margin = sure + given @ (np.log(on_toxic / on_clean) / (1 + related.sum(axis=0)))
         posterior = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
-    return posterior, accuracy
+    right = np.where((votes > 0).any(axis=0), posterior @ given, (1 - posterior) @ given)
+    return posterior, right / np.maximum(given.sum(axis=0), 1)
 
 
 def fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 0.5, rounds: int = 25) -> tuple[np.ndarray, float]:

@@ -134,3 +134,25 @@ def shingles(words: Words, rows: int, size: int) -> tuple[np.ndarray, np.ndarray
     new = np.ones(len(out_key), bool)
     new[1:] = (out_key[1:] != out_key[:-1]) | (out_row[1:] != out_row[:-1])
     return out_row[new], out_key[new]
+
+
+class KeyTable:
+    """Positions of 64-bit keys in a sorted array, found for many keys at once."""
+
+    def __init__(self, keys: np.ndarray, bits: int = 21):
+        self.keys = keys if len(keys) else np.zeros(1, np.uint64)
+        self.size = len(keys)
+        self.mask = np.uint64((1 << bits) - 1)
+        self.slots = np.zeros(1 << bits, np.int32)
+        self.slots[(mix(self.keys) & self.mask).astype(np.int64)] = np.arange(len(self.keys))
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The position of each wanted key, or -1."""
+        if not self.size:
+            return np.full(len(wanted), -1, np.int32)
+        at = self.slots[(mix(wanted) & self.mask).astype(np.int64)]
+        # A slot has room for one key; keys that another one displaced are searched for.
+        rest = np.flatnonzero(self.keys[at] != wanted)
+        found = np.minimum(np.searchsorted(self.keys, wanted[rest]), self.size - 1)
+        at[rest] = np.where(self.keys[found] == wanted[rest], found, -1)
+        return at
