@@ -6,10 +6,12 @@ least value of the first round that reached it; the closing rounds visit one
 bin each, so none stays empty.  A bin agrees between two documents with a
 probability equal to their Jaccard similarity.
 
-Documents whose bins agree in a whole band share a bucket.  Two documents of a
-bucket are then either in one component already or compared on their full
-sets.  Buckets first compare everyone with one leader, which joins most of a
-large group at linear cost; only documents still apart meet in pairs.
+Documents whose bins agree in a whole band share a bucket.  Buckets first
+compare everyone with one leader, which joins most of a large group at linear
+cost.  Buckets that still hold documents apart are merged into families, and
+all texts of a family are compared in blocks by matrix products, so that no
+row is made for a pair that is not linked.  Every link is confirmed on the full
+sets.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ RUN_WORDS = 5
 SIMILARITY_PERCENT = 85
 BANDS = 40
 BAND_BINS = 8
-LEADER_ROUNDS = 3
+# Texts of one family that a task compares with as many others.
+BLOCK_TEXTS = 512
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -74,21 +77,21 @@ def _sketch_column(bands: int, band_bins: int):
     return compute
 
 
-def _sets(column: pa.Array) -> list[np.ndarray]:
+def _sets(column: pa.Array, run_words: int = RUN_WORDS) -> list[np.ndarray]:
     found = []
     for part in text_slices(column):
-        row, key = shingles(split_words(part), part.rows, RUN_WORDS)
+        row, key = shingles(split_words(part), part.rows, run_words)
         found += np.split(key, np.cumsum(np.bincount(row, minlength=part.rows))[:-1])
     return found
 
 
-def _similar(percent: int):
+def _similar(percent: int, run_words: int):
     def run(batches):
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 ok = []
-                for a, b in zip(_sets(part.column("text_u")), _sets(part.column("text_v")), strict=True):
+                for a, b in zip(_sets(part.column("text_u"), run_words), _sets(part.column("text_v"), run_words), strict=True):
                     common = len(np.intersect1d(a, b, assume_unique=True))
                     ok.append(100 * common >= percent * (len(a) + len(b) - common))
                 yield part.select(["u", "v"]).filter(pa.array(ok, pa.bool_()))
@@ -96,10 +99,55 @@ def _similar(percent: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(u, v)`` of set keys whose full sets are similar enough."""
+def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, run_words: int = RUN_WORDS) -> DataFrame:
+    """The pairs ``(u, v)`` of set keys whose full sets of word runs are similar enough."""
     side = lambda c: texts.select(F.col("set_key").alias(c), F.col("text").alias(f"text_{c}"))
-    return pairs.join(side("u"), "u").join(side("v"), "v").mapInArrow(_similar(percent), "u long, v long")
+    return pairs.join(side("u"), "u").join(side("v"), "v").mapInArrow(_similar(percent, run_words), "u long, v long")
+
+
+def _links_in_block(percent: int):
+    """The links ``(u, v)`` between texts of different components, of one block or between two."""
+
+    def run(table: pa.Table) -> pa.Table:
+        node, root = (np.array(table.column(c)) for c in ("node", "root"))
+        sets = _sets(table.column("text").combine_chunks())
+        size = np.array([len(s) for s in sets])
+        _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = np.flatnonzero(times > 1)
+        # Only runs that two texts have in common need a column.
+        both = np.flatnonzero(times[place] > 1)
+        both = both[np.argsort(place[both], kind="stable")]
+        place, row = np.searchsorted(shared, place[both]), np.repeat(np.arange(len(node)), size)[both]
+        common = np.zeros((len(node), len(node)), np.float32)
+        for first in range(0, len(shared), 4096):
+            part = slice(*np.searchsorted(place, (first, first + 4096)))
+            held = np.zeros((len(node), 4096), np.float32)
+            held[row[part], place[part] - first] = 1
+            common += held @ held.T
+        linked = 100 * common >= percent * (size[:, None] + size - common)
+        u, v = np.nonzero(linked & (root[:, None] < root))
+        return pa.table({"u": node[u], "v": node[v]})
+
+    return run
+
+
+def _links_in_families(placed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """All links between components that meet in a bucket; ``placed`` has the bucket, node and root of documents."""
+    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("node").alias("first"))
+    apart = saved(placed.join(split.where("low < high"), "bucket").select("node", "root", "first"), "apart")
+    family = connected_components(apart.select(F.col("node").alias("u"), F.col("first").alias("v")))
+    family = family.select("node", F.col("root").alias("family"))
+    blocks = family.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = (
+        apart.select("node", "root").distinct()
+        .join(family, "node")
+        .join(blocks, "family")
+        .select("node", "root", "family", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .join(texts.withColumnRenamed("set_key", "node"), "node")
+    )
+    pair = ["family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    return dealt.groupBy(*pair).applyInArrow(_links_in_block(percent), "u long, v long")
 
 
 def near_duplicates(
@@ -131,27 +179,13 @@ def near_duplicates(
         keyed.select("row_key", "text").join(chosen, "row_key").dropDuplicates(["set_key"]).select("set_key", "text"), "candidates"
     )
 
-    edges = roots = None
-    for turn in range(LEADER_ROUNDS + 1):
-        if roots is None:
-            placed = members.withColumn("root", F.col("node"))
-        else:
-            placed = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-        split = placed.groupBy("bucket").agg(
-            F.min("root").alias("low"),
-            F.max("root").alias("high"),
-            F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), F.col("node"), F.col("root"))).alias("leader"),
-        ).where("low < high")
-        if turn < LEADER_ROUNDS:
-            met = placed.join(split, "bucket").where("root <> leader.root").select(F.col("node").alias("a"), F.col("leader.node").alias("b"))
-        else:
-            apart = placed.join(split.select("bucket"), "bucket")
-            other = apart.select("bucket", F.col("node").alias("b"), F.col("root").alias("other"))
-            met = apart.join(other, "bucket").where("root < other").select(F.col("node").alias("a"), "b")
-        pairs = met.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct()
-        found = saved(_confirmed(pairs, texts, percent), "links")
-        edges = found if edges is None else edges.union(found)
-        roots = connected_components(edges)
+    leaders = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node").alias("rank"), F.col("node").alias("v"))).alias("leader"))
+    met = members.join(leaders, "bucket").select(F.col("node").alias("u"), "leader.v").where("u <> v").distinct()
+    edges = saved(confirmed(met, texts, percent), "links")
+    roots = connected_components(edges)
+    placed = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    edges = edges.union(saved(_links_in_families(placed, texts, percent), "links"))
+    roots = connected_components(edges)
 
     grouped = classes.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").select(
         "set_key", F.coalesce("root", "set_key").alias("root"), F.struct("unnamed", "doc_id", "row_key").alias("first")
