@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm import decontamination, exact_dedup, language_id, language_model, mixing, near_dedup, sharding, token_counts, toxicity
+from matchform.llm import decontamination, exact_dedup, language_id, language_model, line_dedup, mixing, near_dedup, sharding, token_counts, toxicity
 from matchform.llm.common import in_fold, read_table
 from matchform.session import work_folder
 
@@ -101,3 +101,9 @@ def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of every line of every document.  The variable TOKENIZER_DIR names the folder of the vocabulary."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     return token_counts.by_section(token_counts.count_tokens(read_table(spark, folder, "documents"), vocabulary))
+
+
+def lines_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones, and how many similar lines its own have."""
+    found = line_dedup.repeated_lines(read_table(spark, folder, "documents"))
+    return found.select("row.doc_id", "n_lines", "n_removed", "n_links", "kept_text")
