@@ -8,6 +8,8 @@ shares, and documents are then sampled with their cell's probability.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,21 +24,21 @@ EVENNESS = 0.7
 # No cell's share of the tokens grows by more than this factor; one cell's weight divided by it is its probability.
 MOST_WEIGHT = 2.0
 
-# A text has the first topic that it matches.
+# A text has the first topic of which it holds a mark.
 TOPICS = {
-    "licences": r"(?i)\blicen[sc]ed? under\b|\bcopyright\b",
-    "contacts": r"[\w.]@\w",
-    "web": r"https?://|www\.",
-    "technical": r"[{};=]",
+    "licences": ("icensed under", "icense, Version", "opyright"),
+    "contacts": ("@",),
+    "web": ("http://", "https://", "www."),
+    "technical": ("{", "}", ";", "="),
 }
 
 
 def topic_of(text: Column) -> Column:
-    """A coarse topic from patterns in the text; prose, also null text, has the topic "general"."""
-    found = F.lit(None).cast("string")
-    for topic, pattern in reversed(TOPICS.items()):
-        found = F.when(text.rlike(pattern), topic).otherwise(found)
-    return F.coalesce(found, F.lit("general"))
+    """A coarse topic from marks in the text; prose, also null text, has the topic "general"."""
+    found = F.lit("general")
+    for topic, marks in reversed(TOPICS.items()):
+        found = F.when(reduce(or_, [text.contains(mark) for mark in marks]), topic).otherwise(found)
+    return found
 
 
 def token_estimate(text: Column) -> Column:

@@ -51,7 +51,7 @@ def into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0, blocks: in
     rows are rows like any other; an empty table stays empty.
     """
     block = F.pmod(_random(docs, seed, "block"), F.lit(blocks)).cast("int")
-    sizes = {r.block: r["count"] for r in docs.groupBy(block.alias("block")).count().collect()}
+    sizes = dict(sorted(docs.groupBy(block.alias("block")).count().collect()))
     shard_sizes = even_sizes(sum(sizes.values()), shards)
     bins = [even_sizes(size, pieces) for size in shard_sizes]
     matrix = communication_matrix(list(sizes.values()), [n for parts in bins for n in parts], seed)
