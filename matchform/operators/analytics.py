@@ -218,7 +218,9 @@ def odds_movement(odds: DataFrame) -> DataFrame:
         "first_b365a",
         "last_b365a",
     )
-    return out.withColumn("home_change", F.try_divide(F.col("last_b365h"), F.col("first_b365h")) - F.lit(1.0))
+    # A price of 0 stands for a missing one.
+    priced = (F.col("first_b365h") != 0) & (F.col("last_b365h") != 0)
+    return out.withColumn("home_change", F.when(priced, F.col("last_b365h") / F.col("first_b365h") - F.lit(1.0)))
 
 
 ODDS_MOVEMENT_SQL = """WITH s AS (
@@ -231,7 +233,7 @@ ODDS_MOVEMENT_SQL = """WITH s AS (
 )
 SELECT f.match_id, f.snapshots, f.B365H AS first_b365h, l.B365H AS last_b365h,
        f.B365D AS first_b365d, l.B365D AS last_b365d, f.B365A AS first_b365a, l.B365A AS last_b365a,
-       CASE WHEN f.B365H <> 0 THEN l.B365H / f.B365H - 1.0 END AS home_change
+       CASE WHEN f.B365H <> 0 AND l.B365H <> 0 THEN l.B365H / f.B365H - 1.0 END AS home_change
 FROM r f JOIN r l ON f.match_id = l.match_id AND f.a = 1 AND l.z = 1
 WHERE f.snapshots >= 2"""
 

@@ -35,13 +35,14 @@ def latest_versions(df: DataFrame, key: str | Sequence[str], order: str) -> Data
     """Keep, for every key, the row with the greatest ``order`` value.
 
     Rows that tie on key and order must be identical (the landing promise),
-    so the pick is deterministic.  The max of a struct led by ``order`` is a
-    partial aggregate: each map task keeps one row per key before the shuffle.
+    so all columns come from the same row.  Each column is an aggregate of its
+    own: the scan reads only those that are used later, and each map task
+    keeps one row per key before the shuffle.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys and c != order]
-    best = df.groupBy(*keys).agg(F.max(F.struct(order, *rest)).alias("_v"))
-    return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [order, *rest]]).select(*df.columns)
+    best = df.groupBy(*keys).agg(F.max(order).alias(order), *[F.max_by(c, order).alias(c) for c in rest])
+    return best.select(*df.columns)
 
 
 def latest_match_results(results: DataFrame) -> DataFrame:
@@ -328,8 +329,8 @@ def team_name_variants(results: DataFrame, fixtures: DataFrame, ratings: DataFra
     )
     counted = names.groupBy("name").agg(F.count("*").alias("rows"))
     keyed = counted.withColumn("canonical", canonical_team_name(F.col("name")))
-    shared = keyed.groupBy("canonical").agg(F.count("*").alias("_names")).filter(F.col("_names") >= 2)
-    return keyed.join(shared, "canonical", "left_semi").select("name", "canonical", "rows")
+    spellings = F.count("*").over(Window.partitionBy("canonical"))
+    return keyed.withColumn("_names", spellings).filter(F.col("_names") >= 2).select("name", "canonical", "rows")
 
 
 TEAM_NAME_VARIANTS_SQL = f"""WITH names AS (

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.functions import expressions as X
 from matchform.operators import betting, cleaning, model
 from matchform.operators import features as feat
 from matchform.plans.inputs import latest_results, usable_ratings
@@ -127,8 +128,10 @@ def weekly_model_refresh(spark: SparkSession, folder: str, parallel_fits: int =
         fixtures = cleaning.latest_fixture_odds(snaps).filter(
             (F.col("match_date") >= F.lit(week)) & (F.col("match_date") < F.date_add(F.lit(week), 7))
         )
+        # Form as it stood when the week began: none of its own results count.
+        known = latest.filter(X.day_first_date("Date") < F.lit(week))
         frame = betting.finish_fixture_features(
-            betting.fixture_features(fixtures, latest, ratings, bound), extra=BET_COLUMNS[1:5]
+            betting.fixture_features(fixtures, known, ratings, bound), extra=BET_COLUMNS[1:5]
         )
         scored = score_fixture_rows(fitted, frame)
         return scored.withColumn("week_start", F.lit(week))

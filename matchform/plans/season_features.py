@@ -97,39 +97,45 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not move {src} to {dst}")
 
 
+# Readers of Parquet pass over names that begin with an underscore.
+COMPLETE = "_complete"
+
+
 def restart_season_features(
     spark: SparkSession, folder: str, table_path: str | None = None, stop_after: int | None = None
 ) -> DataFrame:
     """Build the catalogued seasons one at a time, resuming where an earlier run stopped.
 
-    Each season is written to its own staging folder and then moved into
-    place as ``Season=<name>`` with one rename, so a season is either absent
-    or whole.  A marker under ``_done`` records each completed season; a
-    restarted run skips seasons with a marker, and a season that was moved
-    into place but not yet marked is only marked.  ``stop_after`` ends the
-    run after that many seasons were built (used to exercise restarts).
+    Each season is written to its own staging folder, marked complete there
+    and then moved into place as ``Season=<name>`` with one rename, so marker
+    and rows arrive together.  A restarted run skips marked seasons.  A season
+    folder without the marker is set aside under ``_replaced`` and built
+    again.  ``stop_after`` ends the run after that many seasons were built
+    (used to exercise restarts).
     """
     path = table_path or work_folder(spark, "season_features")
     built = 0
     for season in catalog_seasons(spark, folder):
-        done = f"{path}/_done/{season}"
         target = f"{path}/Season={season}"
-        if _exists(spark, done):
+        if _exists(spark, f"{target}/{COMPLETE}"):
             continue
-        if not _exists(spark, target):
-            if stop_after is not None and built >= stop_after:
-                break
-            staging = f"{path}/_staging/{season}-{uuid.uuid4().hex}"
-            season_features(spark, folder, [season]).select("match_id", *feat.FEATURES).write.parquet(staging)
-            _rename(spark, staging, target)
-            built += 1
-        _touch(spark, done)
+        if stop_after is not None and built >= stop_after:
+            break
+        run = f"{season}-{uuid.uuid4().hex}"
+        staging = f"{path}/_staging/{run}"
+        season_features(spark, folder, [season]).select("match_id", *feat.FEATURES).write.parquet(staging)
+        _touch(spark, f"{staging}/{COMPLETE}")
+        if _exists(spark, target):
+            _rename(spark, target, f"{path}/_replaced/{run}")
+        _rename(spark, staging, target)
+        built += 1
     return read_finished_seasons(spark, path)
 
 
 def read_finished_seasons(spark: SparkSession, table_path: str) -> DataFrame:
     """The seasons of a resumable build that are complete."""
-    fs, p, jvm = _fs(spark, f"{table_path}/_done")
-    finished = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-    df = spark.read.option("basePath", table_path).parquet(*[f"{table_path}/Season={s}" for s in finished])
+    fs, p, _ = _fs(spark, table_path)
+    folders = [s.getPath().getName() for s in fs.listStatus(p)]
+    finished = [f for f in folders if f.startswith("Season=") and _exists(spark, f"{table_path}/{f}/{COMPLETE}")]
+    df = spark.read.option("basePath", table_path).parquet(*[f"{table_path}/{f}" for f in finished])
     return df.select(*STORED_COLUMNS)
