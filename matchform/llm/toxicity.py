@@ -164,6 +164,8 @@ def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel
 
     Rows without a label are ignored.  Without toxic rows the model gives
     every text a low score.
+    Voters are judged by how they differ: if toxic rows hold only one insult, so that all voters agree, scores stay near the share
+    of toxic rows.
     """
     labelled = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, fit_rows / max(1, labelled.count()))
