@@ -138,9 +138,11 @@ def label_posteriors(votes: np.ndarray, prior: float, rounds: int = 30) -> tuple
         on_clean = ((1 - posterior) @ given + 0.1) / (clean + 0.2)
         rest = given - np.outer(posterior, on_toxic) - np.outer(1 - posterior, on_clean)
         spread = np.sqrt((rest**2).sum(axis=0)) + 1e-9
-        related = (rest.T @ rest / np.outer(spread, spread)) ** 2
-        np.fill_diagonal(related, 0)
-        margin = sure + given @ (np.log(on_toxic / on_clean) / (1 + related.sum(axis=0)))
+        related = np.maximum(rest.T @ rest / np.outer(spread, spread), 0) ** 2
+        np.fill_diagonal(related, 1)
+        # Voters that repeat each other share one say, but only where they speak up together.
+        say = given * np.log(on_toxic / on_clean) / np.maximum(given @ related, 1)
+        margin = sure + say.sum(axis=1)
         posterior = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
     right = np.where((votes > 0).any(axis=0), posterior @ given, (1 - posterior) @ given)
     return posterior, right / np.maximum(given.sum(axis=0), 1)
@@ -164,8 +166,6 @@ def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel
 
     Rows without a label are ignored.  Without toxic rows the model gives
     every text a low score.
-    Voters are judged by how they differ: if toxic rows hold only one insult, so that all voters agree, scores stay near the share
-    of toxic rows.
     """
     labelled = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, fit_rows / max(1, labelled.count()))
