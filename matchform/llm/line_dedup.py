@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from matchform.llm.common import row_key, saved
 from matchform.llm.near_dedup import confirmed
-from matchform.llm.words import mix, shingles, split_words, text_slices
+from matchform.llm.words import Slice, mix, split_words, text_slices
 
 SIMILARITY_PERCENT = 80
 # Words are counted in this many places; words that share one only order less well.
-COUNT_PLACES = 1 << 17
+COUNT_PLACES = 1 << 21
 
-_LINE = "row_key long, doc_id long, line int, text string, set_key long, size int, even long, odd long, prefix array<long>"
+_LINE = "row_key long, doc_id long, line int, set_key long, size int, even long, odd long, own int, prefix array<int>"
 
 
 def _place(key: np.ndarray) -> np.ndarray:
@@ -35,13 +35,14 @@ def _lines(column: pa.Array) -> pa.ListArray:
 
 
 def _word_counts(docs: DataFrame) -> np.ndarray:
-    """For each place, the lines that hold one of its words, over all documents."""
+    """For each place, how often its words occur, over all documents."""
 
     def count(batches):
         total = np.zeros(COUNT_PLACES, np.int64)
         for batch in batches:
-            for part in text_slices(_lines(batch.column(0)).flatten(), 4 << 20):
-                total += np.bincount(_place(shingles(split_words(part), part.rows, 1)[1]), minlength=COUNT_PLACES)
+            for part in text_slices(batch.column(0), 4 << 20):
+                place, n = np.unique(_place(split_words(part).key), return_counts=True)
+                total[place] += n
         places = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total[places])], names=["place", "n"])
 
@@ -51,8 +52,19 @@ def _word_counts(docs: DataFrame) -> np.ndarray:
     return out
 
 
+def _rarest_first(part: Slice, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, keys and counts of the distinct words of each row, rare words before frequent ones."""
+    words = split_words(part)
+    times = np.minimum(counts[_place(words.key)], (1 << 31) - 1)
+    order = np.lexsort((words.key, words.row << 31 | times))
+    row, key, times = words.row[order], words.key[order], times[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (row[1:] != row[:-1])
+    return row[new], key[new], times[new]
+
+
 def _describe(counts: np.ndarray, percent: int):
-    """One row for each line with words: its place, text, set, parity marks and rarest words."""
+    """One row for each line with words: its place, set, parity marks and rarest words."""
 
     def run(batches):
         for batch in batches:
@@ -60,9 +72,7 @@ def _describe(counts: np.ndarray, percent: int):
             lines, parent = lists.flatten(), np.array(pc.list_parent_indices(lists), np.int64)
             number = np.arange(len(lines)) - np.searchsorted(parent, parent)
             for part in text_slices(lines):
-                row, key = shingles(split_words(part), part.rows, 1)
-                order = np.lexsort((key, counts[_place(key)], row))
-                key = key[order]
+                row, key, times = _rarest_first(part, counts)
                 size = np.bincount(row, minlength=part.rows)
                 full = np.flatnonzero(size)
                 if not len(full):
@@ -73,29 +83,44 @@ def _describe(counts: np.ndarray, percent: int):
                 half = (mix(key) >> np.uint64(6)) & np.uint64(1)
                 even, odd = (np.bitwise_xor.reduceat(np.where(half == h, bit, np.uint64(0)), start) for h in (0, 1))
                 length = size - -(-percent * size // 100) + 1
+                # A set that is too small to be similar to one with a word more is similar to no other set.
+                length[100 * size < percent * (size + 1)] = 0
                 within = np.arange(len(key)) - np.repeat(start, size)
-                prefix = key[within < np.repeat(length, size)]
-                at = pa.array(part.first + full)
+                # Words that no other line holds come first and lead to no meeting.
+                own = np.add.reduceat((times < 2).astype(np.int64), start)
+                own = np.minimum(own, length)
+                prefix = key[(within >= np.repeat(own, size)) & (within < np.repeat(length, size))]
+                length -= own
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(batch.column(c).take(pa.array(parent[part.first + full])) for c in ("row_key", "doc_id")),
                         pa.array(number[part.first + full].astype(np.int32)),
-                        lines.take(at),
                         pa.array(mix(np.add.reduceat(mix(key), start) + size.astype(np.uint64)).view(np.int64)),
                         pa.array(size.astype(np.int32)),
                         pa.array(even.view(np.int64)),
                         pa.array(odd.view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), pa.array(prefix.view(np.int64))),
+                        pa.array(own.astype(np.int32)),
+                        pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), pa.array((prefix >> np.uint64(32)).astype(np.uint32).view(np.int32))),
                     ],
-                    names=["row_key", "doc_id", "line", "text", "set_key", "size", "even", "odd", "prefix"],
+                    names=["row_key", "doc_id", "line", "set_key", "size", "even", "odd", "own", "prefix"],
                 )
 
     return run
 
 
+def _chosen_lines(batches):
+    """The text of each line that ``chosen`` lists, with its set."""
+    for batch in batches:
+        lists, chosen = _lines(batch.column("text")), batch.column("chosen")
+        line = np.array(pc.struct_field(chosen.flatten(), "line"), np.int64)
+        at = np.array(lists.offsets, np.int64)[np.array(pc.list_parent_indices(chosen), np.int64)] + line
+        yield pa.RecordBatch.from_arrays([pc.struct_field(chosen.flatten(), "set_key"), lists.values.take(pa.array(at))], names=["set_key", "text"])
+
+
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a prefix word and pass the length, position and parity filters."""
-    words = sets.select("set_key", "size", "even", "odd", F.posexplode("prefix").alias("position", "word"))
+    words = sets.select("set_key", "size", "even", "odd", "own", F.posexplode("prefix").alias("position", "word"))
+    words = words.withColumn("position", F.col("own") + F.col("position")).drop("own")
     a, b = words.alias("a"), words.alias("b")
     both = F.col("a.size") + F.col("b.size")
     left = F.least(F.col("a.size") - F.col("a.position"), F.col("b.size") - F.col("b.position"))
@@ -123,14 +148,15 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFr
     """
     keyed = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("row_key"))
     named = docs.select(row_key("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    lines = saved(named.mapInArrow(_describe(_word_counts(docs), percent), _LINE), "lines")
+    lines = named.mapInArrow(_describe(_word_counts(docs), percent), _LINE)
     first = F.min(F.struct("doc_id", "row_key", "line")).alias("first")
-    sets = saved(lines.groupBy("set_key", "size", "even", "odd").agg(first, F.min("prefix").alias("prefix")), "line-sets")
+    sets = saved(lines.groupBy("set_key", "size", "even", "odd").agg(first, F.min("own").alias("own"), F.min("prefix").alias("prefix")), "line-sets")
     pairs = saved(_candidates(sets, percent), "line-pairs")
     wanted = pairs.select("u").union(pairs.select("v")).distinct().withColumnRenamed("u", "set_key")
-    place = F.struct("first.doc_id", "first.row_key", "first.line")
-    texts = lines.join(sets.join(wanted, "set_key").select(place.alias("place")), F.struct("doc_id", "row_key", "line") == F.col("place"))
-    links = saved(confirmed(pairs, texts.select("set_key", "text").dropDuplicates(["set_key"]), percent, run_words=1), "line-links")
+    # A document lists its own lines only, so no list is longer than the document.
+    chosen = sets.join(wanted, "set_key").groupBy("first.row_key").agg(F.collect_list(F.struct("set_key", "first.line")).alias("chosen"))
+    texts = named.select("row_key", "text").join(chosen, "row_key").select("text", "chosen").mapInArrow(_chosen_lines, "set_key long, text string")
+    links = saved(confirmed(pairs, texts.dropDuplicates(["set_key"]), percent, run_words=1), "line-links")
 
     ways = links.union(links.select("v", "u")).toDF("set_key", "other")
     others = ways.join(sets.select(F.col("set_key").alias("other"), F.col("first").alias("other_first")), "other")
