@@ -66,14 +66,21 @@ def _asof_state(history: DataFrame, fixtures: DataFrame, team: str, state: list[
 
 
 def fixture_features(
-    fixtures: DataFrame, latest: DataFrame, ratings: DataFrame | None, ratings_bound: int | None
+    fixtures: DataFrame,
+    latest: DataFrame,
+    ratings: DataFrame | None,
+    ratings_bound: int | None,
+    hot: feat.HotSeries | None = None,
 ) -> DataFrame:
     """The ten pre-match features of each fixture row (one row per fixture match_id).
 
     ``fixtures`` are snapshot rows with match_id, Season, match_date,
     HomeTeam, AwayTeam and B365H; the history is the dated current results.
+    ``hot`` lists the series of the history to split into chunks.
     """
-    history = feat.with_away_form(feat.with_home_form(feat.with_points(dated_matches(latest)), True), True)
+    hot = hot or feat.HotSeries()
+    history = feat.with_home_form(feat.with_points(dated_matches(latest)), True, hot.home, hot.chunk_rows)
+    history = feat.with_away_form(history, True, hot.away, hot.chunk_rows)
     home = _asof_state(history, fixtures, "HomeTeam", HOME_STATE)
     away = _asof_state(history, fixtures, "AwayTeam", AWAY_STATE)
     out = fixtures.join(home, ["Season", "HomeTeam", "match_date"], "left").join(

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from matchform.functions import expressions as X
 from matchform.functions import sql as S
-from matchform.operators.windows import HOT_GROUP_ROWS, rank_in_groups
+from matchform.operators.windows import ID_SPAN, rank_in_groups
 
 RATING_COLUMNS = ("Team", "Overall", "Attack", "Midfield", "Defense")
 RATING_VALUES = ("Overall", "Attack", "Midfield", "Defense")
@@ -89,15 +89,15 @@ def undated_matches(latest: DataFrame) -> DataFrame:
     return with_match_date(latest).filter(F.col("match_date").isNull())
 
 
-def chronological_order(dates: DataFrame, hot_rows: int = HOT_GROUP_ROWS, row_bound: int | None = None) -> DataFrame:
+def chronological_order(dates: DataFrame, id_span: int = ID_SPAN) -> DataFrame:
     """Number each season's matches by date, unknown dates last, then by match_id.
 
     A window over a whole season would put the season in one task, so the
     position is split in two: the rank inside a (Season, match_date) group and
     the number of the season's matches on earlier dates.  The per-date counts
-    are a small table (seasons x calendar days), summed with a window.  A date
-    group larger than ``hot_rows`` is ranked in range pieces (see
-    :func:`rank_in_groups`); ``row_bound`` bounds the rows of ``dates``.
+    are a small table (seasons x calendar days), summed with a window.  Dates
+    with very many matches are ranked in buckets of ``id_span`` match ids (see
+    :func:`rank_in_groups`).
     """
     day_counts = dates.groupBy("Season", "match_date").agg(F.count("*").alias("_n"))
     before = F.sum("_n").over(
@@ -108,18 +108,9 @@ def chronological_order(dates: DataFrame, hot_rows: int = HOT_GROUP_ROWS, row_bo
     offsets = day_counts.select(
         F.col("Season").alias("_season"), F.col("match_date").alias("_day"), F.coalesce(before, F.lit(0)).alias("_before")
     )
-    ranked = rank_in_groups(
-        dates.select("match_id", "Season", "match_date"),
-        ["Season", "match_date"],
-        "match_id",
-        day_counts,
-        hot_rows,
-        row_bound,
-    )
-    # One offset row per season and calendar day (plus one for unknown dates):
-    # bounded by the calendar, not by the number of matches, so it is broadcast.
+    ranked = rank_in_groups(dates.select("match_id", "Season", "match_date"), ["Season", "match_date"], "match_id", id_span)
     on = (F.col("Season") == F.col("_season")) & F.col("match_date").eqNullSafe(F.col("_day"))
-    return ranked.join(F.broadcast(offsets), on, "left").select(
+    return ranked.join(offsets, on, "left").select(
         "match_id", "Season", "match_date", (F.col("_before") + F.col("_within") + 1).cast("int").alias("seq")
     )
 

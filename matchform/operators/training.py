@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchform.functions import expressions as X
 from matchform.functions import sql as S
 from matchform.operators import features as feat
-from matchform.operators.windows import HOT_GROUP_ROWS, rank_in_groups
+from matchform.operators.windows import ID_SPAN, rank_in_groups
 
 # Seasons whose name contains this text are held out for testing.
 HOLDOUT_SEASON = "2024-2025"
@@ -141,9 +141,7 @@ BALANCED_CLASS_WEIGHTS_SQL = f"""WITH ts AS ({TRAINING_SET_SQL}), c AS (
 SELECT label, rows, sum(rows) OVER () / (count(*) OVER () * rows) AS weight FROM c"""
 
 
-def stratified_folds(
-    labelled: DataFrame, k: int = FOLDS, hot_rows: int = HOT_GROUP_ROWS, row_bound: int | None = None
-) -> DataFrame:
+def stratified_folds(labelled: DataFrame, k: int = FOLDS, id_span: int = ID_SPAN) -> DataFrame:
     """Assign each training row to one of ``k`` stratified, unshuffled folds.
 
     Rows are ordered by Season, match date and match_id; classes by their
@@ -153,9 +151,9 @@ def stratified_folds(
 
     A row's position in its class is its rank inside its (label, Season,
     match_date) group plus the rows of its class on earlier days, taken from a
-    small table of per-day counts, so no task holds a whole class.  A day
-    group larger than ``hot_rows`` is ranked in range pieces (see
-    :func:`rank_in_groups`); ``row_bound`` bounds the rows of ``labelled``.
+    small table of per-day counts, so no task holds a whole class.  Days
+    with very many rows are ranked in buckets of ``id_span`` match ids (see
+    :func:`rank_in_groups`).
     """
     rows = train_rows(labelled).select("match_id", "label", "Season", "match_date")
     day = rows.groupBy("label", "Season", "match_date").agg(
@@ -181,10 +179,8 @@ def stratified_folds(
         bounds.append(total)
     classes = classes.select("label", *[b.alias(f"_end{i}") for i, b in enumerate(bounds)])
     offsets = day.select("label", "Season", "match_date", "_before").join(F.broadcast(classes), "label")
-    day_groups = day.select("label", "Season", "match_date", F.col("_day_rows").alias("_n"))
-    ranked = rank_in_groups(rows, ["label", "Season", "match_date"], "match_id", day_groups, hot_rows, row_bound)
-    # Offsets hold one row per class and calendar day: bounded by the calendar.
-    placed = ranked.join(F.broadcast(offsets), ["label", "Season", "match_date"])
+    ranked = rank_in_groups(rows, ["label", "Season", "match_date"], "match_id", id_span)
+    placed = ranked.join(offsets, ["label", "Season", "match_date"])
     pos = F.col("_before") + F.col("_within")
     fold = F.lit(k - 1)
     for i in reversed(range(k - 1)):

@@ -11,8 +11,8 @@ are handled differently, all exactly:
   every frame of the venue in one ``Window`` node.
 - Hot series, those that could hold more than ``hot_rows`` rows, are cut
   into chunks of consecutive positions.  A row's position is the series'
-  rows on earlier days plus its rank within its day (large days are ranked
-  in range pieces, see :func:`rank_in_groups`).  Each chunk also receives
+  rows on earlier days plus its rank within its day (see
+  :func:`rank_in_groups`).  Each chunk also receives
   the few rows just before it (a halo, as long as the longest frame), so
   every chunk is evaluated independently and no task holds more than a
   chunk, however the matches fall on days.  Hot candidates are found from
@@ -85,9 +85,8 @@ def _chunked(rows: DataFrame, team: str, means, chunk_rows: int) -> DataFrame:
     days = days.withColumn(
         "_start", F.coalesce(F.sum("_n").over(by_series.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
-    # One row per hot series and match day: bounded by the hot keys times the calendar.
-    starts = F.broadcast(days.select(*series, "match_date", "_start"))
-    ranked = rank_in_groups(rows, [*series, "match_date"], "match_id", days.select(*series, "match_date", "_n"))
+    starts = days.select(*series, "match_date", "_start")
+    ranked = rank_in_groups(rows, [*series, "match_date"], "match_id")
     placed = ranked.join(starts, [*series, "match_date"]).withColumn("_pos", F.col("_start") + F.col("_within"))
     chunk = F.floor(F.col("_pos") / F.lit(size))
     own = placed.withColumn("_chunk", chunk).withColumn("_own", F.lit(True))
@@ -122,78 +121,28 @@ def with_trailing_means(
     return _plain(cold, team, means).unionByName(_chunked(warm, team, means, chunk_rows))
 
 
-# Groups with more rows than this are ranked in range pieces.
-HOT_GROUP_ROWS = 1_000_000
+# Match ids that one window partition ranks at most.
+ID_SPAN = 1_000_000
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    cond = F.lit(True)
-    for a, b in pairs:
-        cond = cond & left[a].eqNullSafe(right[b])
-    return cond
-
-
-def _pinned(df: DataFrame) -> DataFrame:
-    """``df`` written once below the shared checkpoint folder, so every later use reads the same rows."""
-    from matchform.session import checkpoint_root
-
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
-
-
-def rank_in_groups(
-    df: DataFrame,
-    group: Sequence[str],
-    order: str,
-    counts: DataFrame,
-    hot_rows: int = HOT_GROUP_ROWS,
-    row_bound: int | None = None,
-) -> DataFrame:
+def rank_in_groups(df: DataFrame, group: Sequence[str], order: str, id_span: int = ID_SPAN) -> DataFrame:
     """Add ``_within``, the 0-based position of each row inside its ``group`` in ``order``.
 
-    ``order`` is unique inside a group, and group keys may be null (null
-    equals null).  ``counts`` has one row per group with its row count
-    ``_n``.  Groups of at most ``hot_rows`` rows are ranked with one window.
-    Larger groups are range-partitioned on (group, order) into pieces of about
-    ``hot_rows`` rows, so a group spans consecutive pieces in order; the
-    ranged rows are pinned by a checkpoint, each piece is ranked on its own
-    and shifted by the rows of its group in earlier pieces, taken from a
-    per-piece count table (pieces plus hot groups rows, at most about twice
-    ``rows / hot_rows``).  ``row_bound``, an upper bound on the rows of
-    ``df``, skips the search for hot groups when no group can be hot.
+    ``order`` is an integer that is unique inside a group; group keys may be
+    null, and null equals null.  A group is cut into buckets of ``id_span``
+    consecutive values of ``order``, so no window partition holds more rows
+    than that, however large the group is.  Rows are ranked inside their
+    bucket and shifted by the rows of the group's earlier buckets.
     """
-    plain = F.row_number().over(Window.partitionBy(*group).orderBy(order)) - 1
-    if row_bound is not None and row_bound <= hot_rows:
-        return df.withColumn("_within", plain)
-    hot_counts = counts.filter(F.col("_n") > hot_rows).select(*group, "_n")
-    # At most rows / hot_rows groups can qualify.
-    hot = hot_counts.collect()
-    if not hot:
-        return df.withColumn("_within", plain)
-    spark = df.sparkSession
-    keys = spark.createDataFrame(hot, hot_counts.schema).select(*[F.col(c).alias(f"_k_{c}") for c in group])
-    keys = F.broadcast(keys.withColumn("_hot", F.lit(True)))
-    flagged = df.join(keys, _null_safe_on(df, keys, [(c, f"_k_{c}") for c in group]), "left").drop(
-        *[f"_k_{c}" for c in group]
-    )
-    cold = flagged.filter(F.col("_hot").isNull()).drop("_hot").withColumn("_within", plain)
-    warm = flagged.filter(F.col("_hot")).drop("_hot")
-
-    pieces = max(1, -(-sum(r["_n"] for r in hot) // hot_rows))
-    ranged = warm.repartitionByRange(pieces, *group, order).withColumn("_piece", F.spark_partition_id())
-    ranged = _pinned(ranged)
-    per_piece = ranged.groupBy(*group, "_piece").agg(F.count("*").alias("_pn"))
-    earlier = Window.partitionBy(*group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_piece.select(
-        *[F.col(c).alias(f"_o_{c}") for c in group],
-        F.col("_piece").alias("_o_piece"),
-        F.coalesce(F.sum("_pn").over(earlier), F.lit(0)).alias("_before_piece"),
-    )
-    offsets = F.broadcast(offsets)
-    local = ranged.withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_piece").orderBy(order)) - 1)
-    on = _null_safe_on(local, offsets, [*[(c, f"_o_{c}") for c in group], ("_piece", "_o_piece")])
-    placed = local.join(offsets, on).withColumn("_within", F.col("_before_piece") + F.col("_r"))
-    placed = placed.drop(*[f"_o_{c}" for c in group], "_o_piece", "_before_piece", "_r", "_piece")
-    return cold.unionByName(placed)
+    keys = [*group, "_bucket"]
+    bucketed = df.withColumn("_bucket", F.col(order) - F.pmod(F.col(order), F.lit(id_span)))
+    ranked = bucketed.withColumn("_within", F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1)
+    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = bucketed.groupBy(*keys).agg(F.count("*").alias("_n")).withColumn("_earlier", F.sum("_n").over(earlier))
+    # Most groups fit in one bucket; only rows of later buckets need a shift.
+    shifts = sizes.filter(F.col("_earlier").isNotNull()).select(*[F.col(c).alias(f"_k{c}") for c in keys], "_earlier")
+    on = F.lit(True)
+    for c in keys:
+        on = on & F.col(c).eqNullSafe(F.col(f"_k{c}"))
+    placed = ranked.join(shifts, on, "left").withColumn("_within", F.col("_within") + F.coalesce("_earlier", F.lit(0)))
+    return placed.select(*df.columns, "_within")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from matchform.functions import expressions as X
 from matchform.operators import betting, cleaning, model
 from matchform.operators import features as feat
+from matchform.operators.windows import HOT_SERIES_ROWS
 from matchform.plans.inputs import latest_results, usable_ratings
 from matchform.plans.training import labelled_rows, train_prematch_model
 from matchform.session import work_folder
@@ -26,16 +27,19 @@ def _fixture_rows(spark: SparkSession, folder: str, played: bool) -> tuple[DataF
     return pick(odds, latest), latest
 
 
-def fixture_feature_frame(spark: SparkSession, folder: str, played: bool = False) -> DataFrame:
+def fixture_feature_frame(
+    spark: SparkSession, folder: str, played: bool = False, hot_rows: int = HOT_SERIES_ROWS
+) -> DataFrame:
     fixtures, latest = _fixture_rows(spark, folder, played)
     ratings, bound = usable_ratings(spark, folder)
-    frame = betting.fixture_features(fixtures, latest, ratings, bound)
+    hot = feat.HotSeries.of(tables.match_results(spark, folder), hot_rows)
+    frame = betting.fixture_features(fixtures, latest, ratings, bound, hot)
     return betting.finish_fixture_features(frame, extra=("HomeTeam", "AwayTeam", "B365H", "captured_at"))
 
 
-def prematch_fixture_features(spark: SparkSession, folder: str) -> DataFrame:
+def prematch_fixture_features(spark: SparkSession, folder: str, hot_rows: int = HOT_SERIES_ROWS) -> DataFrame:
     """The ten pre-match features of every unplayed fixture."""
-    return fixture_feature_frame(spark, folder).select("match_id", "Season", "match_date", *feat.FEATURES)
+    return fixture_feature_frame(spark, folder, hot_rows=hot_rows).select("match_id", "Season", "match_date", *feat.FEATURES)
 
 
 def _prematch_model(spark: SparkSession, folder: str, model_path: str | None) -> PipelineModel:
@@ -120,6 +124,7 @@ def weekly_model_refresh(spark: SparkSession, folder: str, parallel_fits: int =
     rows = labelled_rows(spark, folder, include_current=False)
     latest = latest_results(spark, folder, feat.FEATURE_INPUT_COLUMNS)
     ratings, bound = usable_ratings(spark, folder)
+    hot = feat.HotSeries.of(tables.match_results(spark, folder))
 
     def one_week(week):
         train = rows.filter(F.col("match_date") < F.lit(week)).withColumn("split", F.lit("train"))
@@ -131,7 +136,7 @@ def weekly_model_refresh(spark: SparkSession, folder: str, parallel_fits: int =
         # Form as it stood when the week began: none of its own results count.
         known = latest.filter(X.day_first_date("Date") < F.lit(week))
         frame = betting.finish_fixture_features(
-            betting.fixture_features(fixtures, known, ratings, bound), extra=BET_COLUMNS[1:5]
+            betting.fixture_features(fixtures, known, ratings, bound, hot), extra=BET_COLUMNS[1:5]
         )
         scored = score_fixture_rows(fitted, frame)
         return scored.withColumn("week_start", F.lit(week))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.operators import cleaning
-from matchform.operators.windows import HOT_GROUP_ROWS
+from matchform.operators.windows import ID_SPAN
 from matchform.plans.inputs import latest_results
 from matchform.session import work_folder
 from matchform.sources import tables
@@ -21,16 +21,21 @@ def parse_match_dates(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.parse_match_dates(latest_results(spark, folder))
 
 
-def chronological_order(spark: SparkSession, folder: str, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def chronological_order(spark: SparkSession, folder: str, id_span: int = ID_SPAN) -> DataFrame:
     """Each season's current matches numbered by date (unknown dates last), then match_id."""
-    # The landed row count bounds the current matches; a Parquet count reads footers only.
-    bound = tables.match_results(spark, folder).count()
-    return cleaning.chronological_order(parse_match_dates(spark, folder), hot_rows, bound)
+    return cleaning.chronological_order(parse_match_dates(spark, folder), id_span)
 
 
-def clean_team_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """One usable ratings row per team and season; repeated keys are left out."""
-    return cleaning.clean_team_ratings(tables.team_ratings(spark, folder))
+def clean_team_ratings(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """One usable ratings row per team and season.
+
+    Keys that occur more than once are left out and written to a quarantine
+    side table (by default below the checkpoint folder).
+    """
+    ratings = tables.team_ratings(spark, folder)
+    repeated = cleaning.reject_duplicate_ratings(ratings)
+    repeated.write.mode("overwrite").parquet(quarantine_path or work_folder(spark, "quarantined_ratings"))
+    return cleaning.clean_team_ratings(ratings)
 
 
 def reject_duplicate_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.operators import features as feat
+from matchform.operators.cleaning import undated_matches
 from matchform.operators.windows import HOT_SERIES_ROWS
 from matchform.plans.inputs import feature_inputs, latest_results, usable_ratings
+from matchform.session import work_folder
 
 
 def _features(spark: SparkSession, folder: str, include_current: bool, with_ratings: bool, hot_rows: int) -> DataFrame:
@@ -15,8 +17,16 @@ def _features(spark: SparkSession, folder: str, include_current: bool, with_rati
     return feat.match_features(f.latest, ratings, f.ratings_bound, include_current, f.hot)
 
 
-def match_features(spark: SparkSession, folder: str, hot_rows: int = HOT_SERIES_ROWS) -> DataFrame:
-    """The ten features of every dated match, current match inside its own frames."""
+def match_features(
+    spark: SparkSession, folder: str, hot_rows: int = HOT_SERIES_ROWS, quarantine_path: str | None = None
+) -> DataFrame:
+    """The ten features of every dated match, current match inside its own frames.
+
+    Matches whose date does not parse are written to a quarantine side table
+    (by default below the checkpoint folder).
+    """
+    undated = undated_matches(latest_results(spark, folder, ("Season", "Date", "HomeTeam", "AwayTeam")))
+    undated.write.mode("overwrite").parquet(quarantine_path or work_folder(spark, "undated_matches"))
     return _features(spark, folder, True, True, hot_rows)
 
 

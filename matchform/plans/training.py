@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchform.operators import features as feat
 from matchform.operators import metrics, model, training as tr
-from matchform.operators.windows import HOT_GROUP_ROWS
+from matchform.operators.windows import ID_SPAN
 from matchform.plans.inputs import feature_inputs
 from matchform.session import work_folder
 from matchform.sources import tables
@@ -57,11 +57,9 @@ def standardize(spark: SparkSession, folder: str) -> DataFrame:
     return tr.standardize(rows, moments).select("match_id", "split", "label", *feat.FEATURES)
 
 
-def stratified_folds(spark: SparkSession, folder: str, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def stratified_folds(spark: SparkSession, folder: str, id_span: int = ID_SPAN) -> DataFrame:
     """Five stratified, unshuffled cross-validation folds of the training rows."""
-    # Training rows are landed matches, so the landed row count bounds them.
-    bound = tables.match_results(spark, folder).count()
-    return tr.stratified_folds(labelled_rows(spark, folder), tr.FOLDS, hot_rows, bound)
+    return tr.stratified_folds(labelled_rows(spark, folder), tr.FOLDS, id_span)
 
 
 def fitted_model(spark: SparkSession, folder: str, balanced: bool = True, include_current: bool = True):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.operators import betting, cleaning, merge, model
+from matchform.operators.features import HotSeries
 from matchform.plans.betting import BET_COLUMNS, score_fixture_rows
 from matchform.plans.inputs import latest_results, usable_ratings
 from matchform.plans.training import train_prematch_model
@@ -54,22 +55,39 @@ def incremental_download_ingest(spark: SparkSession, folder: str, root: str | No
     return store.read_current(spark, f"{root}/store").select(*merge.MERGED_COLUMNS)
 
 
+def current_snapshots(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """The batch's latest snapshot of each match, unless an earlier batch brought a later one.
+
+    The capture times of every batch are kept below ``root``.  Only batches
+    before ``batch_id`` are compared, so a replayed batch gives the same rows.
+    """
+    newest = batch.groupBy("match_id").agg(F.max("captured_at").alias("captured_at"))
+    newest.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
+    seen = spark.read.parquet(root).filter(F.col(BATCH) < batch_id)
+    known = seen.groupBy("match_id").agg(F.max("captured_at").alias("_known"))
+    snapshots = cleaning.latest_fixture_odds(batch).join(known, "match_id", "left")
+    return snapshots.filter(F.col("_known").isNull() | (F.col("_known") <= F.col("captured_at"))).drop("_known")
+
+
 def _bets_step(spark: SparkSession, folder: str, root: str):
     """foreachBatch step: refresh the model when new results have landed, then price the batch."""
     ratings, bound = usable_ratings(spark, folder)
+    hot = HotSeries.of(tables.match_results(spark, folder))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         results = tables.match_results(spark, folder)
         mark = results.agg(F.max("loaded_at")).first()[0]
         model_path = f"{root}/models/{mark:%Y%m%dT%H%M%S%f}" if mark else f"{root}/models/none"
-        if path_exists(spark, f"{model_path}/stages"):
+        # The marker is written after the model, so a half-saved model is fitted again.
+        if path_exists(spark, f"{model_path}-saved"):
             fitted = model.load_model(model_path)
         else:
             fitted = train_prematch_model(spark, folder, model_path)
+            spark.range(1).write.mode("overwrite").parquet(f"{model_path}-saved")
         latest = cleaning.latest_match_results(results)
-        snapshots = betting.unplayed_fixtures(cleaning.latest_fixture_odds(batch), latest)
+        snapshots = betting.unplayed_fixtures(current_snapshots(spark, batch, batch_id, f"{root}/prices"), latest)
         frame = betting.finish_fixture_features(
-            betting.fixture_features(snapshots, latest, ratings, bound), extra=(*BET_COLUMNS[1:5], "captured_at")
+            betting.fixture_features(snapshots, latest, ratings, bound, hot), extra=(*BET_COLUMNS[1:5], "captured_at")
         )
         scored = score_fixture_rows(fitted, frame, keep=(*BET_COLUMNS[:5], "captured_at"))
         bets = betting.value_bets(scored).withColumn("results_through", F.lit(mark))

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from matchform.operators import analytics, cleaning
 from matchform.plans import analytics as analytics_jobs
 from matchform.plans import data_quality
+from matchform.plans import features as feature_jobs
+from matchform.plans import ingest as ingest_jobs
 from matchform.plans import season_features as season_jobs
 from matchform.sources import tables
+from matchform.streaming import ingest as stream_ingest
 from matchform.streaming import results as stream_results
 
 
@@ -65,3 +68,35 @@ def test_python_runs_on_distinct_team_names_only(spark, sf_small):
     plan = data_quality.team_name_variants(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"ArrowEvalPython|BatchEvalPython", plan)) == 1
     assert "Aggregate" in plan[re.search(r"ArrowEvalPython|BatchEvalPython", plan).end() :]
+
+
+def test_a_late_old_snapshot_is_not_priced_again(spark):
+    schema = "match_id long, captured_at timestamp, Season string, Date string, Time string, Div string, HomeTeam string, AwayTeam string, " + ", ".join(
+        f"{c} double" for c in ("B365H", "B365D", "B365A", "AvgH", "AvgD", "AvgA")
+    )
+    day = lambda n: __import__("datetime").datetime(2025, 9, n)
+    odds = lambda *rows: spark.createDataFrame([(m, day(d), "2025-2026", "20/09/2025", None, "D1", "A", "B", *[2.0] * 6) for m, d in rows], schema)
+    root = tempfile.mkdtemp(prefix="prices-")
+    priced = lambda batch, n: sorted((r.match_id, r.captured_at.day) for r in stream_ingest.current_snapshots(spark, batch, n, root).collect())
+    assert priced(odds((1, 8), (2, 1)), 0) == [(1, 8), (2, 1)]
+    late = odds((1, 1), (2, 8), (3, 1), (3, 8))
+    assert priced(late, 1) == [(2, 8), (3, 8)] == priced(late, 1)
+
+
+def test_rows_left_out_are_stored(spark, odd_dir):
+    stored = tempfile.mkdtemp(prefix="left-out-")
+    data_quality.clean_team_ratings(spark, odd_dir, f"{stored}/ratings")
+    assert spark.read.parquet(f"{stored}/ratings").count() == data_quality.reject_duplicate_ratings(spark, odd_dir).count() > 0
+    ingest_jobs.scan_match_downloads(spark, odd_dir, f"{stored}/lines")
+    assert spark.read.parquet(f"{stored}/lines").count() == ingest_jobs.quarantine_download_lines(spark, odd_dir).count()
+    feature_jobs.match_features(spark, odd_dir, quarantine_path=f"{stored}/matches")
+    undated = data_quality.parse_match_dates(spark, odd_dir).filter("match_date is null")
+    assert spark.read.parquet(f"{stored}/matches").count() == undated.count() > 0
+
+
+def test_each_download_lands_as_one_csv_with_all_its_lines(spark, sf_small):
+    raw = tempfile.mkdtemp(prefix="raw-")
+    for r in ingest_jobs.land_raw_matches(spark, sf_small, raw).limit(5).collect():
+        folder = f"{raw}/file_name={r.file_name}"
+        assert len([f for f in os.listdir(folder) if f.startswith("part-")]) == 1
+        assert spark.read.option("header", True).csv(folder).count() == r.data_lines

@@ -103,11 +103,11 @@ SPLIT_CASES = [
     ("prematch_features", feature_jobs.prematch_features, features.PREMATCH_FEATURES_SQL),
     ("rolling_home_form", feature_jobs.rolling_home_form, features.ROLLING_HOME_FORM_SQL),
     ("recent_away_win_rate", feature_jobs.recent_away_win_rate, features.RECENT_AWAY_WIN_RATE_SQL),
+    ("prematch_fixture_features", betting_jobs.prematch_fixture_features, betting.PREMATCH_FIXTURE_FEATURES_SQL),
 ]
 
-# Thresholds below the largest date groups of the dirty tables, so the biggest
-# groups are ranked in several range pieces each.
-RANGE_PIECE_CASES = [
+# Buckets of few match ids, so most days are ranked in several buckets.
+BUCKET_CASES = [
     ("chronological_order", data_quality.chronological_order, cleaning.CHRONOLOGICAL_ORDER_SQL, 25),
     ("stratified_folds", training_jobs.stratified_folds, training.STRATIFIED_FOLDS_SQL, 8),
 ]
@@ -120,6 +120,6 @@ def test_series_split_into_chunks_gives_the_same_rows(spark, odd_dir, duck_odd,
     assert_same(job(spark, odd_dir, hot_rows=2), duck_odd, sql) >= 0
 
 
-@pytest.mark.parametrize("name,job,sql,hot_rows", RANGE_PIECE_CASES, ids=[c[0] for c in RANGE_PIECE_CASES])
-def test_groups_ranked_in_range_pieces_give_the_same_rows(spark, odd_dir, duck_odd, name, job, sql, hot_rows):
-    assert_same(job(spark, odd_dir, hot_rows=hot_rows), duck_odd, sql) >= 0
+@pytest.mark.parametrize("name,job,sql,id_span", BUCKET_CASES, ids=[c[0] for c in BUCKET_CASES])
+def test_groups_ranked_in_buckets_give_the_same_rows(spark, odd_dir, duck_odd, name, job, sql, id_span):
+    assert_same(job(spark, odd_dir, id_span=id_span), duck_odd, sql) >= 0
