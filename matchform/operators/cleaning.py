@@ -304,8 +304,8 @@ def canonical_team_name(name) -> F.Column:
     return F.lower(F.regexp_replace(F.trim(spaced), " +", " "))
 
 
-def team_name_variants(results: DataFrame, fixtures: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Names that differ only by case, outer or no-break white space, or Unicode composition.
+def team_spellings(results: DataFrame, fixtures: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Every spelling of a team name, with its number of occurrences and its canonical form.
 
     Names are counted with partial aggregates first; the Python normalization
     then runs on distinct names only, in Arrow batches.
@@ -319,11 +319,35 @@ def team_name_variants(results: DataFrame, fixtures: DataFrame, ratings: DataFra
         .filter(F.col("name").isNotNull())
     )
     counted = names.groupBy("name").agg(F.count("*").alias("rows"))
-    keyed = counted.withColumn("canonical", canonical_team_name(F.col("name")))
+    return counted.withColumn("canonical", canonical_team_name(F.col("name")))
+
+
+def team_name_variants(results: DataFrame, fixtures: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Names that differ only by case, outer or no-break white space, or Unicode composition."""
+    keyed = team_spellings(results, fixtures, ratings)
     spellings = F.count("*").over(Window.partitionBy("canonical"))
     return keyed.withColumn("_names", spellings).filter(F.col("_names") >= 2).select("name", "canonical", "rows")
 
 
+def renamed_spellings(spellings: DataFrame) -> DataFrame:
+    """``(name, unified)`` for each spelling that gives way to its team's most frequent one.
+
+    Ties go to the spelling that comes first in code-point order.
+    """
+    best = F.min(F.struct((-F.col("rows")).alias("fewer"), "name")).alias("best")
+    chosen = spellings.groupBy("canonical").agg(best).select("canonical", F.col("best.name").alias("unified"))
+    return spellings.join(chosen, "canonical").filter("name <> unified").select("name", "unified")
+
+
+def with_unified_names(df: DataFrame, renamed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` with the team names in ``columns`` replaced by their unified spelling."""
+    order = df.columns
+    for c in columns:
+        names = renamed.select(F.col("name").alias(c), F.col("unified").alias("_unified"))
+        df = df.join(names, c, "left").withColumn(c, F.coalesce("_unified", F.col(c))).drop("_unified")
+    return df.select(*order)
+
+
 TEAM_NAME_VARIANTS_SQL = f"""WITH names AS (
   SELECT HomeTeam AS name FROM match_results UNION ALL SELECT AwayTeam FROM match_results
   UNION ALL SELECT HomeTeam FROM fixture_odds UNION ALL SELECT AwayTeam FROM fixture_odds

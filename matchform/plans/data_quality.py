@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchform.operators import cleaning
 from matchform.operators.windows import ID_SPAN
@@ -72,6 +73,28 @@ def team_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def unify_team_names(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Current matches with one spelling for each team, and whether that changed a name.
+
+    Results, fixtures and ratings with the unified names are written below
+    ``root`` (by default below the checkpoint folder), as tables of the same names.
+    """
+    root = root or work_folder(spark, "unified_names")
+    results, fixtures, ratings = (read(spark, folder) for read in (tables.match_results, tables.fixture_odds, tables.team_ratings))
+    cleaning.renamed_spellings(cleaning.team_spellings(results, fixtures, ratings)).write.parquet(f"{root}/renamed")
+    renamed = spark.read.parquet(f"{root}/renamed")
+    sides = ("HomeTeam", "AwayTeam")
+    for name, table, columns in (
+        (tables.MATCH_RESULTS, results, sides),
+        (tables.FIXTURE_ODDS, fixtures, sides),
+        (tables.TEAM_RATINGS, ratings, ("Team",)),
+    ):
+        cleaning.with_unified_names(table, renamed, columns).write.parquet(tables.table_path(root, name))
+    landed = latest_results(spark, folder, ("Season", *sides)).withColumn("_landed", F.struct(*sides))
+    unified = cleaning.with_unified_names(landed, renamed, sides)
+    return unified.select("match_id", "Season", *sides, (~F.struct(*sides).eqNullSafe(F.col("_landed"))).alias("renamed"))
+
+
 def latest_fixture_odds(spark: SparkSession, folder: str) -> DataFrame:
     """The most recent odds snapshot of every current-season fixture."""
     return cleaning.latest_fixture_odds(tables.fixture_odds(spark, folder))

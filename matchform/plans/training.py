@@ -7,6 +7,9 @@ reports that reach the driver are a few dozen numbers.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from matchform.operators import features as feat
 from matchform.operators import metrics, model, training as tr
+from matchform.operators.feature_stage import MatchFeatures
 from matchform.operators.windows import ID_SPAN
 from matchform.plans.inputs import feature_inputs
 from matchform.session import work_folder
@@ -253,3 +257,42 @@ def train_and_evaluate(
     full.write.mode("overwrite").parquet(path)
     scored.unpersist()
     return spark.read.parquet(path)
+
+
+def raw_match_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Class probabilities of every dated match, from a reloaded model that takes landed matches as they are."""
+    path = model_path or work_folder(spark, "raw_match_model")
+    rows, fitted = fitted_model(spark, folder)
+    rows.unpersist()
+    stage = MatchFeatures(ratingsPath=tables.table_path(folder, tables.TEAM_RATINGS))
+    model.save_model(PipelineModel(stages=[stage, *fitted.stages]), path)
+    return model.score(model.load_model(path), tables.match_results(spark, folder), keep=("match_id",))
+
+
+def model_metrics_by_season(
+    spark: SparkSession, folder: str, metrics_path: str | None = None, parallel_fits: int = 4
+) -> DataFrame:
+    """Accuracy, log loss and betting return of each season, by a pre-match model of all earlier seasons.
+
+    Seasons whose past does not hold all three results yet have no row.  The
+    metrics are stored as a table and read back.
+    """
+    rows = labelled_rows(spark, folder, include_current=False, extra=("B365H",))
+    labels: dict[str, set[float]] = {}
+    for r in rows.filter("Season is not null").select("Season", "label").distinct().collect():
+        labels.setdefault(r.Season, set()).add(r.label)
+    past = lambda season: set().union(*(found for earlier, found in labels.items() if earlier < season))
+
+    def one_season(season: str) -> DataFrame:
+        train = rows.filter(F.col("Season") < season).withColumn("split", F.lit("train"))
+        fitted = model.fit_outcome_model(train, frame_mode=model.FRAME_MODE_PREMATCH)
+        scored = model.score(fitted, rows.filter(F.col("Season") == season), keep=("Season", "label", "B365H"))
+        return metrics.season_metrics(scored)
+
+    path = metrics_path or work_folder(spark, "season_metrics")
+    with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
+        seasons = list(pool.map(one_season, sorted(s for s in labels if len(past(s)) == len(model.CLASSES))))
+    found = reduce(DataFrame.unionByName, seasons, metrics.season_metrics(model.no_scores(spark)))
+    found.write.mode("overwrite").parquet(path)
+    rows.unpersist()
+    return spark.read.parquet(path)
