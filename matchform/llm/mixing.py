@@ -21,9 +21,6 @@ LEVELS = 200
 # Default targets are the corpus's own shares to this power, which lifts the small ones.
 EVENNESS = 0.7
 
-# No cell's share of the tokens grows by more than this factor; one cell's weight divided by it is its probability.
-MOST_WEIGHT = 2.0
-
 # A text has the first topic of which it holds a mark.
 TOPICS = {
     "licences": ("icensed under", "icense, Version", "opyright"),
@@ -47,9 +44,9 @@ def token_estimate(text: Column) -> Column:
 
 
 def fit_margins(
-    tokens: np.ndarray, levels: list[np.ndarray], targets: list[np.ndarray], most: float = MOST_WEIGHT, turns: int = 200
+    tokens: np.ndarray, levels: list[np.ndarray], targets: list[np.ndarray], turns: int = 200
 ) -> np.ndarray:
-    """Weights of the cells, 1 on average and ``most`` at most, under which each margin's tokens have its target shares.
+    """Weights of the cells, 1 on average, under which each margin's tokens have its target shares.
 
     ``levels`` holds each cell's position in a margin and ``targets`` the
     shares of these positions.  Where no such weights meet all targets, the
@@ -61,8 +58,8 @@ def fit_margins(
         for level, target in zip(levels, targets, strict=True):
             mass = np.bincount(level, tokens * weight, len(target))
             weight = weight * (target * mass.sum() / np.maximum(mass, 1e-300))[level]
-        weight = np.minimum(weight / ((tokens * weight).sum() / tokens.sum()), most)
-        if np.abs(weight / before - 1).max() < 1e-9:
+        weight = weight / ((tokens * weight).sum() / tokens.sum())
+        if np.allclose(weight, before, rtol=1e-9, atol=0):
             break
     return weight
 
@@ -83,10 +80,12 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
 
     ``targets`` maps a margin (source, language or topic) to the wanted share
     of tokens by value.  A margin without targets gets its own shares, evened
-    out.  Documents are only left out, never repeated: half of the tokens stay,
-    and a cell whose share doubles keeps all it has.  The choice depends on the row's
-    id and text only: repeated rows are kept or left together.  Null sources
-    and languages are a value of their own, written as an empty string.
+    out.  Documents are only left out, never repeated: the cell whose share
+    grows most keeps all it has, and the others are thinned to match it, so the
+    further the targets are from the corpus, the fewer tokens stay.  The choice
+    depends on the row's id and text only: repeated rows are kept or left
+    together.  Null sources and languages are a value of their own, written as
+    an empty string.
     """
     targets = targets or {}
     placed = docs.select(
@@ -115,7 +114,7 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
             shares.append(_share_targets(names, np.bincount(level, tokens, len(names)), targets.get(margin)))
     weight = fit_margins(tokens, levels, shares) if rows else tokens
     rates = docs.sparkSession.createDataFrame(
-        [(*r[:3], float(p)) for r, p in zip(rows, weight / MOST_WEIGHT if rows else [], strict=True)],
+        [(*r[:3], float(p)) for r, p in zip(rows, weight / weight.max() if rows else [], strict=True)],
         ", ".join(f"{m}_cell string" for m in MARGINS) + ", probability double",
     )
     rates = rates.select(*[F.col(f"{m}_cell").alias(f"{m}_rate") for m in MARGINS], "probability")

@@ -13,7 +13,7 @@ def test_fitting_meets_all_margins():
     levels = [np.repeat([0, 1], 12), np.tile(np.repeat([0, 1, 2], 4), 2), np.tile([0, 1, 2, 3], 6)]
     targets = [np.array([0.4, 0.6]), np.array([0.3, 0.3, 0.4]), np.array([0.25, 0.2, 0.3, 0.25])]
     weight = mixing.fit_margins(tokens, levels, targets)
-    assert weight.max() <= mixing.MOST_WEIGHT
+    assert weight.max() <= 2
     for level, target in zip(levels, targets):
         assert np.allclose(np.bincount(level, tokens * weight) / tokens.sum(), target, atol=1e-6)
 
@@ -21,11 +21,19 @@ def test_fitting_meets_all_margins():
 def test_documents_are_sampled_towards_the_targets(spark):
     rows = [(i, f"word {i} " * 5, "en", "big" if i % 4 else "small", 0) for i in range(4000)]
     mixed = mixing.mix(frame(spark, rows), {"source": {"big": 0.6, "small": 0.4}}).toPandas()
-    assert set(mixed.probability.round(6)) == {0.4, 0.8}
+    assert set(mixed.probability.round(6)) == {0.5, 1.0}
     left = mixed[mixed.kept]
     assert abs(left[left.source == "small"].tokens.sum() / left.tokens.sum() - 0.4) < 0.04
 
 
+def test_a_small_source_can_reach_half_of_the_tokens(spark):
+    rows = [(i, f"word {i} " * 5, "en", "small" if i % 10 == 0 else "big", 0) for i in range(4000)]
+    mixed = mixing.mix(frame(spark, rows), {"source": {"big": 0.5, "small": 0.5}}).toPandas()
+    expected = mixed.tokens * mixed.probability
+    assert abs(expected[mixed.source == "small"].sum() / expected.sum() - 0.5) < 1e-6
+    assert mixed.probability.max() == 1
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = frame(spark, corpus())
     mixed = mixing.mix(docs)
