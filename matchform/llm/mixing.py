@@ -3,6 +3,10 @@
 Documents are counted into cells by source, language and topic.  Iterative
 proportional fitting scales the cells' tokens until each margin has its target
 shares, and documents are then sampled with their cell's probability.
+
+Sources can be as many as web domains, so they and the cells stay in tables.
+Languages and topics are few: each turn sums the cells to one number for each
+pair of them, and the pairs are fitted at once.
 """
 
 from __future__ import annotations
@@ -12,12 +16,13 @@ from functools import reduce
 from operator import or_
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchform.llm.common import saved
+
 MARGINS = ("source", "language", "topic")
-# Values of a margin with a share of their own; all smaller ones are weighted as one, so cells stay bounded.
-LEVELS = 200
 # Default targets are the corpus's own shares to this power, which lifts the small ones.
 EVENNESS = 0.7
 
@@ -57,22 +62,84 @@ def fit_margins(
         before = weight.copy()
         for level, target in zip(levels, targets, strict=True):
             mass = np.bincount(level, tokens * weight, len(target))
-            weight = weight * (target * mass.sum() / np.maximum(mass, 1e-300))[level]
-        weight = weight / ((tokens * weight).sum() / tokens.sum())
+            weight = weight * np.divide(target * mass.sum(), mass, out=np.zeros(len(mass)), where=mass > 0)[level]
+        weight = weight * (tokens.sum() / max((tokens * weight).sum(), 1e-300))
         if np.allclose(weight, before, rtol=1e-9, atol=0):
             break
     return weight
 
 
-def _share_targets(names: list[str], mass: np.ndarray, wanted: Mapping[str, float] | None) -> np.ndarray:
-    """Target shares for the names.  Names without a wanted share divide what is left by their tokens."""
+def _share_targets(cells: DataFrame, margin: str, wanted: Mapping[str, float] | None) -> DataFrame:
+    """Each value of a margin and its target share.  Values without a wanted share divide what is left by their tokens."""
+    found = cells.groupBy(margin).agg(F.sum("tokens").alias("mass"))
     if wanted is None:
-        shares = (mass / mass.sum()) ** EVENNESS
-        return shares / shares.sum()
-    given = np.array([wanted.get(name, np.nan) for name in names], float)
-    free = np.isnan(given)
-    given[free] = max(0.0, 1 - np.nansum(given)) * mass[free] / max(1.0, mass[free].sum())
-    return given / given.sum()
+        found = found.select(margin, F.pow("mass", F.lit(EVENNESS)).alias("share"))
+    else:
+        given = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in wanted.items()], f"{margin} string, wanted double")
+        found = found.join(given, margin, "left")
+        named, free = found.agg(F.sum("wanted"), F.sum(F.when(F.col("wanted").isNull(), F.col("mass")))).first()
+        left = max(0.0, 1 - (named or 0.0)) / (free or 1)
+        found = found.select(margin, F.coalesce("wanted", F.col("mass") * left).alias("share"))
+    total = found.agg(F.sum("share")).first()[0] or 1.0
+    return found.withColumn("share", F.col("share") / total)
+
+
+def _weigh(batch: pa.RecordBatch, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, pair, tokens and weight of the cells in a batch of sources, so that each source has its target share."""
+    cells = batch.column("cells")
+    row = np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy(zero_copy_only=False))
+    pair, tokens = (x.to_numpy(zero_copy_only=False) for x in cells.flatten().flatten())
+    mass = np.bincount(row, tokens * weight[pair], len(cells))
+    factor = np.divide(batch.column("share").to_numpy(), mass, out=np.zeros(len(mass)), where=mass > 0)
+    return row, pair, tokens, factor[row]
+
+
+def _pair_masses(sources: DataFrame, weight: np.ndarray) -> np.ndarray:
+    """Tokens of each pair once the sources are weighted to their shares, before the pairs' own weights."""
+
+    def run(batches):
+        mass = np.zeros(len(weight))
+        for batch in batches:
+            _, pair, tokens, factor = _weigh(batch, weight)
+            mass += np.bincount(pair, tokens * factor, len(weight))
+        pair = np.flatnonzero(mass)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(mass[pair])], names=["pair", "mass"])
+
+    found = sources.mapInArrow(run, "pair long, mass double").groupBy("pair").agg(F.sum("mass").alias("mass")).toArrow()
+    masses = np.zeros(len(weight))
+    masses[found["pair"].to_numpy()] = found["mass"].to_numpy()
+    return masses
+
+
+def cell_probabilities(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], turns: int = 200) -> DataFrame:
+    """The three margins and the probability of each cell, under which the kept tokens have the target shares."""
+    spark = cells.sparkSession
+    pairs = sorted(tuple(r) for r in cells.select("language", "topic").distinct().collect())
+    numbered = F.broadcast(spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "pair long, language string, topic string"))
+    levels, shares = [], []
+    for i, margin in enumerate(("language", "topic")):
+        wanted = sorted(tuple(r) for r in _share_targets(cells, margin, targets.get(margin)).collect())
+        place = {name: at for at, (name, _) in enumerate(wanted)}
+        levels.append(np.array([place[p[i]] for p in pairs], np.int64))
+        shares.append(np.array([share for _, share in wanted], float))
+
+    grouped = cells.join(numbered, ["language", "topic"]).groupBy("source").agg(F.collect_list(F.struct("pair", "tokens")).alias("cells"))
+    sources = saved(grouped.join(_share_targets(cells, "source", targets.get("source")), "source"), "mixture-sources")
+    weight = np.ones(len(pairs))
+    for _ in range(turns if pairs else 0):
+        before, weight = weight, fit_margins(_pair_masses(sources, weight), levels, shares)
+        if np.allclose(weight, before, rtol=1e-4, atol=1e-9):
+            break
+
+    def run(batches):
+        for batch in batches:
+            row, pair, _, factor = _weigh(batch, weight)
+            columns = [batch.column("source").take(pa.array(row)), pa.array(pair), pa.array(factor * weight[pair])]
+            yield pa.RecordBatch.from_arrays(columns, names=["source", "pair", "weight"])
+
+    rates = saved(sources.mapInArrow(run, "source string, pair long, weight double").join(numbered, "pair"), "mixture-rates")
+    most = rates.agg(F.max("weight")).first()[0] or 1.0
+    return rates.select(*MARGINS, (F.col("weight") / most).alias("probability"))
 
 
 def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 0) -> DataFrame:
@@ -87,7 +154,6 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
     together.  Null sources and languages are a value of their own, written as
     an empty string.
     """
-    targets = targets or {}
     placed = docs.select(
         F.struct("*").alias("row"),
         token_estimate(F.col("text")).alias("tokens"),
@@ -95,31 +161,8 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
         F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("language"),
         topic_of(F.col("text")).alias("topic"),
     )
-    sums = placed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).persist()
-    cell = []
-    for margin in MARGINS:
-        top = [r[0] for r in sums.groupBy(margin).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), margin).limit(LEVELS).collect()]
-        named = sorted({*top, *targets.get(margin, {})})
-        cell.append(F.when(F.col(margin).isin(named), F.col(margin)).alias(f"{margin}_cell"))
-    rows = sums.select("tokens", *cell).groupBy(*[f"{m}_cell" for m in MARGINS]).agg(F.sum("tokens").alias("tokens")).collect()
-    sums.unpersist()
-
-    tokens = np.array([r.tokens for r in rows], float)
-    levels, shares = [], []
-    for i, margin in enumerate(MARGINS):
-        names = sorted({r[i] for r in rows}, key=lambda x: (x is None, x))
-        level = np.array([names.index(r[i]) for r in rows], np.int64)
-        levels.append(level)
-        if rows:
-            shares.append(_share_targets(names, np.bincount(level, tokens, len(names)), targets.get(margin)))
-    weight = fit_margins(tokens, levels, shares) if rows else tokens
-    rates = docs.sparkSession.createDataFrame(
-        [(*r[:3], float(p)) for r, p in zip(rows, weight / weight.max() if rows else [], strict=True)],
-        ", ".join(f"{m}_cell string" for m in MARGINS) + ", probability double",
-    )
-    rates = rates.select(*[F.col(f"{m}_cell").alias(f"{m}_rate") for m in MARGINS], "probability")
-    same = [F.col(f"{m}_cell").eqNullSafe(F.col(f"{m}_rate")) for m in MARGINS]
-    keyed = placed.select("*", *cell).join(F.broadcast(rates), same)
+    cells = saved(placed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "mixture-cells")
+    keyed = placed.join(cell_probabilities(cells, targets or {}), list(MARGINS))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("row.doc_id"), F.col("row.text")), F.lit(1 << 40)) / float(1 << 40)
     return keyed.select("row", "tokens", *MARGINS, "probability", (draw < F.col("probability")).alias("kept"))
 

@@ -34,6 +34,26 @@ def test_a_small_source_can_reach_half_of_the_tokens(spark):
     assert mixed.probability.max() == 1
 
 
+def test_equal_sources_are_treated_alike_however_many_they_are(spark):
+    rows = [(i, "some words", "en", f"site {i % 300}", 0) for i in range(600)]
+    assert {r.probability for r in mixing.mix(frame(spark, rows)).select("probability").collect()} == {1.0}
+
+
+def test_sources_languages_and_topics_meet_their_targets_together(spark):
+    draw = np.random.default_rng(2)
+    rows = []
+    for i in range(3000):
+        source = int(draw.integers(0, 20) ** 2 // 20)
+        lang = "en" if draw.random() < 0.5 + source / 50 else "de"
+        rows.append((i, "a = b" if draw.random() < 0.2 + source / 40 else "plain words here", lang, f"s{source}", 0))
+    targets = {"language": {"en": 0.4, "de": 0.6}, "topic": {"technical": 0.5, "general": 0.5}, "source": {"s0": 0.1}}
+    mixed = mixing.mix(frame(spark, rows), targets).toPandas()
+    mass = mixed.tokens * mixed.probability
+    for margin, wanted in targets.items():
+        for name, share in wanted.items():
+            assert abs(mass[mixed[margin] == name].sum() / mass.sum() - share) < 1e-3
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = frame(spark, corpus())
     mixed = mixing.mix(docs)
