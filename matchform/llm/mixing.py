@@ -26,20 +26,24 @@ MARGINS = ("source", "language", "topic")
 # Default targets are the corpus's own shares to this power, which lifts the small ones.
 EVENNESS = 0.7
 
-# A text has the first topic of which it holds a mark.
+# Each topic's marks in lower case, and the exact pattern where marks alone say too little.  A text has the first topic that fits.
 TOPICS = {
-    "licences": ("icensed under", "icense, Version", "opyright"),
-    "contacts": ("@",),
-    "web": ("http://", "https://", "www."),
-    "technical": ("{", "}", ";", "="),
+    "licences": (("licens", "licenc", "copyright"), r"(?i)\blicen[sc]ed? under\b|\bcopyright\b"),
+    "contacts": (("@",), r"[\w.]@\w"),
+    "web": (("http://", "https://", "www."), None),
+    "technical": (("{", "}", ";", "="), None),
 }
 
 
 def topic_of(text: Column) -> Column:
-    """A coarse topic from marks in the text; prose, also null text, has the topic "general"."""
+    """A coarse topic from marks in the text; prose, also null text, has the topic "general".
+
+    Patterns are slow, so they only run on texts that hold one of their marks.
+    """
     found = F.lit("general")
-    for topic, marks in reversed(TOPICS.items()):
-        found = F.when(reduce(or_, [text.contains(mark) for mark in marks]), topic).otherwise(found)
+    for topic, (marks, pattern) in reversed(TOPICS.items()):
+        fits = reduce(or_, [F.lower(text).contains(mark) for mark in marks])
+        found = F.when(fits & text.rlike(pattern) if pattern else fits, topic).otherwise(found)
     return found
 
 

@@ -54,6 +54,24 @@ def test_sources_languages_and_topics_meet_their_targets_together(spark):
             assert abs(mass[mixed[margin] == name].sum() / mass.sum() - share) < 1e-3
 
 
+def test_topics_ignore_case_and_need_more_than_a_mark(spark):
+    # Made-up texts.
+    texts = {
+        "COPYRIGHT 2020": "licences",
+        "LICENSED UNDER terms": "licences",
+        "license under terms": "licences",
+        "copyrighted": "general",
+        "a licence": "general",
+        "two @ a pound": "general",
+        "name@example": "contacts",
+        "see HTTP://example": "web",
+        "a = b": "technical",
+    }
+    docs = spark.createDataFrame([(t,) for t in [*texts, None]], "text string")
+    found = {r.text: r.topic for r in docs.select("text", mixing.topic_of(docs.text).alias("topic")).collect()}
+    assert found == {**texts, None: "general"}
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = frame(spark, corpus())
     mixed = mixing.mix(docs)
