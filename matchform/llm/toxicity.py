@@ -25,9 +25,10 @@ from matchform.llm.common import filter_text, map_text, saved
 from matchform.llm.phrases import automaton
 
 THRESHOLD = 0.3
-# Labelled rows that the fit reads at most, in expectation; they are chosen by a hash of their text.
+# Different labelled texts that the fit reads at most, in expectation; they are chosen by a hash.
 FIT_ROWS = 20_000
-MAX_STEMS = 60
+# Texts whose votes are held as one matrix while scoring.
+BLOCK = 1000
 STEM_LETTERS = (4, 5, 6, 7)
 REPEATS = (1, 2, 3)
 STYLES = ("several insults", "dense insults", "shouting", "exclaiming")
@@ -51,7 +52,8 @@ class ToxicityModel(NamedTuple):
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probabilities of being toxic, from 0 to 1; a null or empty text scores as one without any vote."""
-        margin = features(texts, self.stems) @ self.weights + self.bias
+        blocks = [features(texts[i : i + BLOCK], self.stems) @ self.weights for i in range(0, len(texts), BLOCK)]
+        margin = np.concatenate([*blocks, np.zeros(0)]) + self.bias
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
@@ -106,71 +108,87 @@ def _stem_counts(labelled: DataFrame) -> DataFrame:
     return found.groupBy("stem", "least").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def choose_stems(counts: DataFrame, toxic: int, clean: int, most: int = MAX_STEMS) -> tuple[Stem, ...]:
-    """The stems that point to toxic documents beyond chance, strongest first; none contains another."""
+def choose_stems(counts: DataFrame, toxic: int, clean: int) -> tuple[Stem, ...]:
+    """All stems that point to toxic documents beyond chance, strongest first; none begins with another."""
     share = toxic / max(1, toxic + clean)
     evidence = F.col("toxic") * F.log(F.col("toxic") / (F.col("toxic") + F.col("clean")) / share)
     strong = counts.where((F.col("toxic") >= 3) & (F.col("toxic") > 3 * F.col("clean"))).withColumn("evidence", evidence)
     # Above this level, chance alone gives less than one stem in a vocabulary of a hundred million.
-    best = strong.where("evidence > 9").orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem", "least").limit(most * 20).collect()
+    best = strong.where("evidence > 9").orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem", "least").collect()
     stems: list[Stem] = []
+    taken: set[str] = set()
+    beginnings: set[str] = set()
     for row in best:
-        if len(stems) < most and not any(row.stem.startswith(s.letters) or s.letters.startswith(row.stem) for s in stems):
+        parts = {row.stem[:n] for n in STEM_LETTERS}
+        if row.stem not in beginnings and not parts & taken:
             stems.append(Stem(row.stem, row.least))
+            taken.add(row.stem)
+            beginnings |= parts
     return tuple(stems)
 
 
-def label_posteriors(votes: np.ndarray, prior: float, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
+def label_posteriors(
+    votes: np.ndarray, prior: float, rounds: int = 30, times: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
     """Posterior probabilities of "toxic" from a generative model of the voters, and each voter's accuracy.
 
     ``votes`` has a row for each document and a column for each voter: 1 for
-    toxic, -1 for clean, 0 for no opinion.  Expectation and maximisation steps
+    toxic, -1 for clean, 0 for no opinion; ``times`` says how many documents a
+    row stands for.  Expectation and maximisation steps
     estimate how often each voter speaks up on toxic and on clean documents.
     What votes still have in common within a class is estimated as the
     voters' correlation, and a voter that repeats others counts for less.
     """
     given = (votes != 0).astype(float)
+    times = np.broadcast_to(times, len(votes))
     posterior = np.where((votes > 0).any(axis=1), 0.9, 0.1)
     sure = math.log(prior / (1 - prior))
     for _ in range(rounds):
-        toxic, clean = posterior.sum(), (1 - posterior).sum()
-        on_toxic = (posterior @ given + 0.1) / (toxic + 0.2)
-        on_clean = ((1 - posterior) @ given + 0.1) / (clean + 0.2)
+        toxic, clean = times * posterior, times * (1 - posterior)
+        on_toxic = (toxic @ given + 0.1) / (toxic.sum() + 0.2)
+        on_clean = (clean @ given + 0.1) / (clean.sum() + 0.2)
         rest = given - np.outer(posterior, on_toxic) - np.outer(1 - posterior, on_clean)
-        spread = np.sqrt((rest**2).sum(axis=0)) + 1e-9
-        related = np.maximum(rest.T @ rest / np.outer(spread, spread), 0) ** 2
+        spread = np.sqrt(times @ rest**2) + 1e-9
+        related = np.maximum((rest.T * times) @ rest / np.outer(spread, spread), 0) ** 2
         np.fill_diagonal(related, 1)
         # Voters that repeat each other share one say, but only where they speak up together.
         say = given * np.log(on_toxic / on_clean) / np.maximum(given @ related, 1)
         margin = sure + say.sum(axis=1)
         posterior = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
-    right = np.where((votes > 0).any(axis=0), posterior @ given, (1 - posterior) @ given)
-    return posterior, right / np.maximum(given.sum(axis=0), 1)
+    right = np.where((votes > 0).any(axis=0), (times * posterior) @ given, (times * (1 - posterior)) @ given)
+    return posterior, right / np.maximum(times @ given, 1)
 
 
-def fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 0.5, rounds: int = 25) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression on soft labels, by Newton steps."""
+def fit_linear(
+    x: np.ndarray, target: np.ndarray, penalty: float = 0.5, rounds: int = 25, times: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression on soft labels, by Newton steps; a row counts ``times`` over."""
     x = np.column_stack([x, np.ones(len(x))])
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-6
     w = np.zeros(x.shape[1])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - target) + ridge * w
-        w -= np.linalg.solve((x.T * (p * (1 - p) + 1e-6)) @ x + np.diag(ridge), slope)
+        slope = x.T @ (times * (p - target)) + ridge * w
+        w -= np.linalg.solve((x.T * (times * (p * (1 - p) + 1e-6))) @ x + np.diag(ridge), slope)
     return w[:-1], float(w[-1])
 
 
 def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel:
-    """Fit on rows ``(text, toxic)``, of which about ``fit_rows`` are read at most.
+    """Fit on rows ``(text, toxic)``, of whose different texts about ``fit_rows`` are read at most.
 
-    Rows without a label are ignored.  Without toxic rows the model gives
-    every text a low score.
+    A text counts once, however many copies it has, or its ordinary words
+    would pass for insults; where labels of copies differ, most of them decide.
+    Rows without a label are ignored.  Without toxic rows the model gives every
+    text a low score.
     """
     labelled = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    share = min(1.0, fit_rows / max(1, labelled.count()))
-    chosen = F.pmod(F.xxhash64("text", F.lit("fit")), F.lit(1 << 20)) < int(share * (1 << 20))
-    labelled = saved(labelled.where(chosen), "toxicity")
+    place = F.pmod(F.xxhash64("text", F.lit("fit")), F.lit(1 << 20))
+    # One part in 64 tells how many different texts there are, so that not all of them are shuffled.
+    different = 64 * labelled.where(place < (1 << 14)).select(F.xxhash64("text")).distinct().count()
+    chosen = place < int(min(1.0, fit_rows / max(1, different)) * (1 << 20))
+    once = labelled.where(chosen).groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+    labelled = saved(once, "toxicity")
     sizes = dict(labelled.groupBy("toxic").count().collect())
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic:
@@ -179,13 +197,23 @@ def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel
 
     def marks(batches):
         for batch in batches:
-            x = features(batch.column("text").to_pylist(), stems)
-            yield pa.RecordBatch.from_arrays([pa.array(x.tolist(), pa.list_(pa.float64()))], names=["x"])
-
-    x = np.array([r.x for r in labelled.select("text").mapInArrow(marks, "x array<double>").collect()])
+            texts = batch.column("text").to_pylist()
+            for i in range(0, len(texts), BLOCK):
+                found = [(np.flatnonzero(row), row[row != 0]) for row in features(texts[i : i + BLOCK], stems)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([at for at, _ in found], pa.list_(pa.int64())), pa.array([v for _, v in found], pa.list_(pa.float64()))],
+                    names=["at", "value"],
+                )
+
+    # Most texts hold no insult, so few rows are different.
+    rows = labelled.select("text").mapInArrow(marks, "at array<long>, value array<double>").groupBy("at", "value").count().collect()
+    x = np.zeros((len(rows), len(stems) + len(STYLES)))
+    for row, r in zip(x, rows, strict=True):
+        row[np.array(r["at"], np.int64)] = r["value"]
+    times = np.array([r["count"] for r in rows], float)
     votes = np.column_stack([x > 0, -(x[:, : len(stems)].sum(axis=1) == 0).astype(int)]).astype(float)
-    posterior, _ = label_posteriors(votes, toxic / (toxic + clean))
-    return ToxicityModel(stems, *fit_linear(x, posterior))
+    posterior, _ = label_posteriors(votes, toxic / (toxic + clean), times=times)
+    return ToxicityModel(stems, *fit_linear(x, posterior, times=times))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:

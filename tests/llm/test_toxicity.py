@@ -31,6 +31,21 @@ def test_insults_are_found_and_clean_texts_left_alone(spark, insults):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(len(toxic), len(rows)))
 
 
+def test_copies_of_a_long_toxic_text_do_not_hide_other_insults(spark):
+    name = lambda i: "q" + "".join(chr(97 + i // 26**k % 26) for k in range(3)) + "word"
+    long_text = " ".join(name(i) for i in range(200))
+    rows = labelled(["grumblewort"], toxic=12) + [(long_text, 1)] * 100
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert model.score(["the stone garden grumblewort"])[0] >= toxicity.THRESHOLD
+    assert not any(s.letters.startswith("q") for s in model.stems)
+
+
+def test_every_stem_with_enough_evidence_is_kept(spark):
+    stems = ["".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(100)]
+    counts = spark.createDataFrame([(s, 1, 10, 0) for s in stems], "stem string, least int, toxic long, clean long")
+    assert {s.letters for s in toxicity.choose_stems(counts, 1000, 9000)} == set(stems)
+
+
 def test_no_labels_or_no_toxic_rows_give_low_scores(spark):
     for rows in ([], [("plain words", 0), ("more words", None)]):
         model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
