@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm import decontamination, exact_dedup, language_id, language_model, line_dedup, mixing, near_dedup, sharding, token_counts, toxicity
+from matchform.llm import decontamination, exact_dedup, language_id, language_model, line_dedup, mixing, near_dedup, page_text, sharding, token_counts, toxicity
 from matchform.llm.common import in_fold, read_table
 from matchform.session import work_folder
 
@@ -107,3 +107,8 @@ def lines_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones, and how many similar lines its own have."""
     found = line_dedup.repeated_lines(read_table(spark, folder, "documents"))
     return found.select("row.doc_id", "n_lines", "n_removed", "n_links", "kept_text")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without what its site repeats around it."""
+    return page_text.extract_text(read_table(spark, folder, "pages"))
