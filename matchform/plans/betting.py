@@ -13,7 +13,7 @@ from matchform.operators import betting, cleaning, model
 from matchform.operators import features as feat
 from matchform.operators.windows import HOT_SERIES_ROWS
 from matchform.plans.inputs import latest_results, usable_ratings
-from matchform.plans.training import labelled_rows, train_prematch_model
+from matchform.plans.training import labelled_rows, published_prematch_model
 from matchform.session import work_folder
 from matchform.sources import tables
 
@@ -43,9 +43,7 @@ def prematch_fixture_features(spark: SparkSession, folder: str, hot_rows: int =
 
 
 def _prematch_model(spark: SparkSession, folder: str, model_path: str | None) -> PipelineModel:
-    if model_path is None:
-        return train_prematch_model(spark, folder, work_folder(spark, "prematch_model"))
-    return model.load_model(model_path)
+    return model.load_model(model_path or published_prematch_model(spark, folder))
 
 
 def score_fixture_rows(fitted: PipelineModel, rows: DataFrame, keep=BET_COLUMNS[:5]) -> DataFrame:
@@ -61,29 +59,22 @@ def score_fixtures(spark: SparkSession, folder: str, model_path: str | None = No
     return score_fixture_rows(fitted, fixture_feature_frame(spark, folder))
 
 
-def weekly_value_bets(spark: SparkSession, folder: str, model_path: str, bets_path: str) -> DataFrame:
-    """The weekly betting job: load the saved pre-match model, score fixtures, write positive-EV bets.
+def write_bets(bets: DataFrame, path: str) -> DataFrame:
+    """Write bets as CSV with a header, no index column and text exactly as it is (no trimming)."""
+    writer = bets.write.mode("overwrite").option("header", True).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    return bets
 
-    The bets are written as CSV with a header and match_id, no index column
-    and text exactly as it is (no trimming).
-    """
+
+def weekly_value_bets(spark: SparkSession, folder: str, model_path: str, bets_path: str) -> DataFrame:
+    """The weekly betting job: load the saved pre-match model, score fixtures, write positive-EV bets."""
     fitted = model.load_model(model_path)
-    bets = betting.value_bets(score_fixture_rows(fitted, fixture_feature_frame(spark, folder)))
-    (
-        bets.write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(bets_path)
-    )
-    return bets
+    return write_bets(betting.value_bets(score_fixture_rows(fitted, fixture_feature_frame(spark, folder))), bets_path)
 
 
 def value_bets(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save the pre-match model, then run the weekly betting job from the saved model."""
-    path = work_folder(spark, "prematch_model")
-    train_prematch_model(spark, folder, path)
-    return weekly_value_bets(spark, folder, path, work_folder(spark, "value_bets"))
+    """The weekly betting job with the model that is published for the folder's tables."""
+    return weekly_value_bets(spark, folder, published_prematch_model(spark, folder), work_folder(spark, "value_bets"))
 
 
 def backtest_value_bets(spark: SparkSession, folder: str) -> DataFrame:

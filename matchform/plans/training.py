@@ -7,6 +7,7 @@ reports that reach the driver are a few dozen numbers.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -21,8 +22,8 @@ from matchform.operators import metrics, model, training as tr
 from matchform.operators.feature_stage import MatchFeatures
 from matchform.operators.windows import ID_SPAN
 from matchform.plans.inputs import feature_inputs
-from matchform.session import work_folder
-from matchform.sources import tables
+from matchform.session import checkpoint_root, work_folder
+from matchform.sources import store, tables
 
 QUANTILE_LEVELS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -91,6 +92,22 @@ def train_prematch_model(spark: SparkSession, folder: str, model_path: str) -> P
     return fitted
 
 
+def published_prematch_model(spark: SparkSession, folder: str) -> str:
+    """The path of the pre-match model published for the folder's results and ratings.
+
+    Betting jobs find the model here and never fit one themselves.  Where none
+    is published for these tables yet, the training job runs once.
+    """
+    key = "-".join(store.fingerprint(table(spark, folder)) for table in (tables.match_results, tables.team_ratings))
+    root = f"{checkpoint_root(spark)}/matchform/models/{key}"
+    found = store.current_version(spark, root)
+    if found is None:
+        name = uuid.uuid4().hex
+        train_prematch_model(spark, folder, f"{root}/versions/{name}")
+        found = store.make_current(spark, root, name)
+    return found
+
+
 def prematch_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Coefficients of the balanced model on pre-match features; the model is saved."""
     fitted = train_prematch_model(spark, folder, model_path or work_folder(spark, "prematch_model"))

@@ -9,6 +9,7 @@ are still using them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,11 @@ def publish(df: DataFrame, root: str) -> str:
     spark = df.sparkSession
     name = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(f"{root}/versions/{name}")
+    return make_current(spark, root, name)
+
+
+def make_current(spark: SparkSession, root: str, name: str) -> str:
+    """Point ``root`` at its version ``name`` with one rename; returns the version's folder."""
     staged = f"{root}/_current.{name}"
     _write_text(spark, staged, name)
     _, src, jvm = _fs(spark, staged)
@@ -68,3 +74,13 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no published version at {root}")
     return spark.read.parquet(path)
+
+
+def fingerprint(df: DataFrame) -> str:
+    """A key of the files that ``df`` reads: their paths, lengths and times of change."""
+    files = []
+    for path in sorted(df.inputFiles()):
+        fs, p, _ = _fs(df.sparkSession, path)
+        status = fs.getFileStatus(p)
+        files.append((path, status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(files).encode()).hexdigest()[:32]
