@@ -181,12 +181,6 @@ def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("match_i
     return out.withColumn("prediction", predicted_label("prob_home", "prob_draw", "prob_away"))
 
 
-def no_scores(spark: SparkSession) -> DataFrame:
-    """Scored matches without any row."""
-    names = "label", "B365H", "prob_home", "prob_draw", "prob_away", "prediction"
-    return spark.createDataFrame([], "Season string, " + ", ".join(f"{c} double" for c in names))
-
-
 def predicted_label(home: str, draw: str, away: str) -> F.Column:
     """The label of highest probability; an exact tie goes to the lower label."""
     h, d, a = F.col(home), F.col(draw), F.col(away)

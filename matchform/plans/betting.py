@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import datetime as dt
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.functions import expressions as X
-from matchform.operators import betting, cleaning, model
+from matchform.operators import betting, cleaning, joint_fits, model
 from matchform.operators import features as feat
 from matchform.operators.windows import HOT_SERIES_ROWS
 from matchform.plans.inputs import latest_results, usable_ratings
@@ -101,43 +101,34 @@ def settle_value_bets(spark: SparkSession, folder: str, model_path: str | None =
     )
 
 
-def weekly_model_refresh(spark: SparkSession, folder: str, parallel_fits: int = 4) -> DataFrame:
+def weekly_model_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Walk forward through the current season one week at a time.
 
     For each Monday on which odds snapshots were taken, the pre-match model
     is refitted on every decided match dated before that Monday, and the
     fixtures of the following seven days are scored from the latest snapshot
-    taken by that Monday.  Fixtures already played are settled.  The fits
-    are independent Spark jobs and run a few at a time.
+    taken by that Monday.  Fixtures already played are settled.  All weeks are
+    fitted together, and one lookup gives the form of all their fixtures.
     """
     odds = tables.fixture_odds(spark, folder)
-    weeks = [r["week_start"] for r in odds.select(F.to_date("captured_at").alias("week_start")).distinct().collect()]
+    weeks = sorted(r.week for r in odds.select(F.to_date("captured_at").alias("week")).distinct().collect())
     rows = labelled_rows(spark, folder, include_current=False)
+    fits = joint_fits.fit_before(rows, weeks)
+    rows.unpersist()
     latest = latest_results(spark, folder, feat.FEATURE_INPUT_COLUMNS)
-    ratings, bound = usable_ratings(spark, folder)
-    hot = feat.HotSeries.of(tables.match_results(spark, folder))
 
-    def one_week(week):
-        train = rows.filter(F.col("match_date") < F.lit(week)).withColumn("split", F.lit("train"))
-        fitted = model.fit_outcome_model(train, frame_mode=model.FRAME_MODE_PREMATCH)
-        snaps = odds.filter(F.to_date("captured_at") <= F.lit(week))
-        fixtures = cleaning.latest_fixture_odds(snaps).filter(
-            (F.col("match_date") >= F.lit(week)) & (F.col("match_date") < F.date_add(F.lit(week), 7))
-        )
-        # Form as it stood when the week began: none of its own results count.
-        known = latest.filter(X.day_first_date("Date") < F.lit(week))
-        frame = betting.finish_fixture_features(
-            betting.fixture_features(fixtures, known, ratings, bound, hot), extra=BET_COLUMNS[1:5]
-        )
-        scored = score_fixture_rows(fitted, frame)
-        return scored.withColumn("week_start", F.lit(week))
-
-    with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
-        parts = list(pool.map(one_week, sorted(weeks)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    settled = out.join(latest.select("match_id", "FTR"), "match_id", "left")
-    return settled.select(
-        "week_start", *BET_COLUMNS, "FTR", F.when(F.col("EV") > 0, betting.home_bet_profit()).alias("profit")
-    )
+    day = X.day_first_date("Date")
+    starts = F.array(*[F.when((day >= F.lit(week)) & (day < F.lit(week + dt.timedelta(days=7))), F.lit(week)) for week in weeks])
+    snapshots = odds.withColumn("week_start", F.explode(F.array_compact(starts.cast("array<date>"))))
+    snapshots = snapshots.where(F.to_date("captured_at") <= F.col("week_start"))
+    # Snapshots that tie on match and time are copies.
+    fixtures = cleaning.latest_versions(snapshots, ["week_start", "match_id"], "captured_at").withColumn("played_on", day)
+    # Form as it stood when the week began: none of its own results count.
+    asked = fixtures.withColumn("match_date", F.col("week_start"))
+    hot = feat.HotSeries.of(tables.match_results(spark, folder))
+    frame = betting.fixture_features(asked, latest, *usable_ratings(spark, folder), hot)
+    frame = feat.finish_features(frame, True, keep=("week_start", "match_id", "HomeTeam", "AwayTeam", F.col("played_on").alias("match_date"), "B365H"))
+    number = F.array_position(F.array(*map(F.lit, weeks)).cast("array<date>"), F.col("week_start")) - 1
+    scored = joint_fits.score_each(frame.withColumn("fit", number.cast("int")), fits)
+    settled = betting.priced(scored.withColumnRenamed("prob_home", "Prob_H")).join(latest.select("match_id", "FTR"), "match_id", "left")
+    return settled.select("week_start", *BET_COLUMNS, "FTR", F.when(F.col("EV") > 0, betting.home_bet_profit()).alias("profit"))

@@ -8,17 +8,14 @@ reports that reach the driver are a few dozen numbers.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.operators import features as feat
-from matchform.operators import metrics, model, training as tr
+from matchform.operators import joint_fits, metrics, model, training as tr
 from matchform.operators.feature_stage import MatchFeatures
 from matchform.operators.windows import ID_SPAN
 from matchform.plans.inputs import feature_inputs
@@ -174,30 +171,59 @@ def save_and_reload_model(spark: SparkSession, folder: str, model_path: str | No
     return both.agg(F.count("*").alias("rows"), F.coalesce(F.max(diff), F.lit(0.0)).alias("max_abs_diff"))
 
 
+def _held_out(fold: Column, k: int, first: int = 0) -> list[Column]:
+    """The numbers from ``first`` on of the fits that use a row: those of all folds but its own."""
+    return [F.when(fold != f, F.lit(first + f)) for f in range(k)]
+
+
 def fold_accuracies(rows: DataFrame, k: int = tr.FOLDS, balanced: bool = True) -> list[tuple[int, int, float]]:
     """(fold, rows, accuracy) of each fold, fitting on the other folds with their own weights.
 
     Features are scaled with the moments of all training rows; each fold's
-    fit recomputes the class weights and the regularization from its own
-    training rows.
+    fit takes the class weights from its own training rows.
     """
-    features = list(feat.FEATURES)
     train = tr.train_rows(rows)
-    moments = tr.collect_moments(tr.feature_moments(train))
-    scaled = tr.standardize(train, moments)
-    folds = tr.stratified_folds(rows, k).select("match_id", "fold")
-    placed = scaled.join(folds, "match_id").persist(StorageLevel.MEMORY_AND_DISK)
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
-    out = []
+    placed = train.join(tr.stratified_folds(rows, k).select("match_id", "fold"), "match_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for f in range(k):
-            clf = model.fit_classifier(placed.filter(F.col("fold") != f), features, balanced)
-            held = model.score(PipelineModel(stages=[assembler, clf]), placed.filter(F.col("fold") == f))
-            r = metrics.accuracy(held.withColumn("split", F.lit("fold"))).first()
-            out.append((f, int(r["rows"]), float(r["accuracy"])))
+        users = F.array_compact(F.array(*_held_out(F.col("fold"), k)))
+        fits = joint_fits.fit_together(placed, users, [joint_fits.Setting(balanced=balanced)] * k, own_moments=False)
+        if None in fits:
+            raise ValueError("the other folds of each fold must hold all three results")
+        right = model.predicted_label("prob_home", "prob_draw", "prob_away") == F.col("label")
+        scored = joint_fits.score_each(placed, fits, "fold").groupBy("fold")
+        found = scored.agg(F.count("*").alias("rows"), F.avg(right.cast("double")).alias("accuracy"))
+        return sorted((r.fold, r.rows, r.accuracy) for r in found.collect())
     finally:
         placed.unpersist()
-    return out
+
+
+def search_model_settings(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Accuracy and log loss of eight settings of the pre-match model over five folds; the best one is fitted on all rows and saved.
+
+    The settings differ in ratings, class weights and the strength of the
+    penalty.  Their forty fits share every pass over the rows.
+    """
+    rows = labelled_rows(spark, folder, include_current=False)
+    choices = [(ratings, balanced, c) for ratings in (True, False) for balanced in (True, False) for c in (0.001, 1.0)]
+    settings = [joint_fits.Setting(tuple(feat.feature_columns(ratings)), balanced, c) for ratings, balanced, c in choices]
+    placed = tr.train_rows(rows).join(tr.stratified_folds(rows).select("match_id", "fold"), "match_id").persist(StorageLevel.MEMORY_AND_DISK)
+    fold, k = F.col("fold"), tr.FOLDS
+    users = F.array_compact(F.array(*[user for n in range(len(settings)) for user in _held_out(fold, k, n * k)]))
+    fits = joint_fits.fit_together(placed, users, [setting for setting in settings for _ in range(k)], own_moments=False)
+    asked = placed.withColumn("setting", F.explode(F.array(*map(F.lit, range(len(settings)))))).withColumn("fit", F.col("setting") * k + fold)
+    right = model.predicted_label("prob_home", "prob_draw", "prob_away") == F.col("label")
+    losses = (F.avg(right.cast("double")).alias("accuracy"), F.sum(-F.log(metrics.given_probability())).alias("loss"), F.count("*").alias("n"))
+    folds = joint_fits.score_each(asked, fits).groupBy("setting", "fold").agg(*losses)
+    found = folds.groupBy("setting").agg(F.avg("accuracy").alias("accuracy"), (F.sum("loss") / F.sum("n")).alias("log_loss")).collect()
+    placed.unpersist()
+    best = min(found, key=lambda r: (r.log_loss, r.setting)).setting if found else None
+    if best is not None:
+        chosen = settings[best]
+        fitted = model.fit_outcome_model(rows, chosen.features, chosen.balanced, model.FRAME_MODE_PREMATCH, chosen.c)
+        model.save_model(fitted, model_path or work_folder(spark, "best_model"))
+    rows.unpersist()
+    table = [(*choices[r.setting], r.accuracy, r.log_loss, r.setting == best) for r in found]
+    return spark.createDataFrame(table, "ratings boolean, balanced boolean, c double, accuracy double, log_loss double, best boolean")
 
 
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,30 +312,22 @@ def raw_match_model(spark: SparkSession, folder: str, model_path: str | None = N
     return model.score(model.load_model(path), tables.match_results(spark, folder), keep=("match_id",))
 
 
-def model_metrics_by_season(
-    spark: SparkSession, folder: str, metrics_path: str | None = None, parallel_fits: int = 4
-) -> DataFrame:
+def model_metrics_by_season(spark: SparkSession, folder: str, metrics_path: str | None = None) -> DataFrame:
     """Accuracy, log loss and betting return of each season, by a pre-match model of all earlier seasons.
 
     Seasons whose past does not hold all three results yet have no row.  The
     metrics are stored as a table and read back.
     """
     rows = labelled_rows(spark, folder, include_current=False, extra=("B365H",))
-    labels: dict[str, set[float]] = {}
-    for r in rows.filter("Season is not null").select("Season", "label").distinct().collect():
-        labels.setdefault(r.Season, set()).add(r.label)
-    past = lambda season: set().union(*(found for earlier, found in labels.items() if earlier < season))
-
-    def one_season(season: str) -> DataFrame:
-        train = rows.filter(F.col("Season") < season).withColumn("split", F.lit("train"))
-        fitted = model.fit_outcome_model(train, frame_mode=model.FRAME_MODE_PREMATCH)
-        scored = model.score(fitted, rows.filter(F.col("Season") == season), keep=("Season", "label", "B365H"))
-        return metrics.season_metrics(scored)
-
+    seasons = sorted(r.Season for r in rows.where("Season is not null").select("Season").distinct().collect())
+    number = F.array_position(F.array(*map(F.lit, seasons)), F.col("Season")) - 1 if seasons else F.lit(0)
+    later = F.array_compact(F.array(*[F.when(F.col("Season") < season, F.lit(k)) for k, season in enumerate(seasons)]))
+    # Moments and weights come from the earlier seasons, whatever split they are in.
+    past = rows.withColumn("split", F.lit("train"))
+    fits = joint_fits.fit_together(past, later, [joint_fits.Setting()] * len(seasons))
+    scored = joint_fits.score_each(rows.withColumn("fit", number.cast("int")), fits)
+    scored = scored.withColumn("prediction", model.predicted_label("prob_home", "prob_draw", "prob_away"))
     path = metrics_path or work_folder(spark, "season_metrics")
-    with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
-        seasons = list(pool.map(one_season, sorted(s for s in labels if len(past(s)) == len(model.CLASSES))))
-    found = reduce(DataFrame.unionByName, seasons, metrics.season_metrics(model.no_scores(spark)))
-    found.write.mode("overwrite").parquet(path)
+    metrics.season_metrics(scored).write.mode("overwrite").parquet(path)
     rows.unpersist()
     return spark.read.parquet(path)
