@@ -436,3 +436,38 @@ MATCH_LABELS_SQL = f"""WITH {S.LATEST_RESULTS_CTE}
 SELECT match_id, Season, {S.encode_result('FTR')} AS label,
        CAST({S.result_flag('FTR', 'H')} AS INT) AS Home_Win, CAST({S.result_flag('FTR', 'A')} AS INT) AS Away_Win
 FROM latest"""
+
+
+def match_version_history(results: DataFrame) -> DataFrame:
+    """Every content that a match was landed with, and from when to when it was the current one.
+
+    Copies are combined before the shuffle.  A landing that repeats the one
+    before it starts no new version; one that goes back to an older content does.
+    """
+    content = [c for c in results.columns if c not in ("match_id", "loaded_at", "source_file")]
+    landings = results.groupBy("match_id", "loaded_at").agg(F.max(F.struct(*content)).alias("_now"))
+    in_order = Window.partitionBy("match_id").orderBy("loaded_at")
+    changed = landings.withColumn("_before", F.lag("_now").over(in_order)).where(~F.col("_now").eqNullSafe(F.col("_before")))
+    return changed.select(
+        "match_id",
+        F.row_number().over(in_order).alias("version"),
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(in_order).alias("valid_to"),
+        "_now.*",
+    )
+
+
+MATCH_VERSION_HISTORY_SQL = """WITH landings AS (
+  SELECT DISTINCT * EXCLUDE (source_file) FROM match_results
+), compared AS (
+  SELECT *, row(Div, Season, Date, Time, HomeTeam, AwayTeam, FTHG, FTAG, FTR, HTHG, HTAG, HTR, HS, "AS", HST, AST,
+                B365H, B365D, B365A, AvgH, AvgD, AvgA) AS now FROM landings
+), changed AS (
+  SELECT *, row_number() OVER w AS landing, lag(now) OVER w AS before FROM compared
+  WINDOW w AS (PARTITION BY match_id ORDER BY loaded_at)
+)
+SELECT match_id, CAST(row_number() OVER v AS INT) AS version, loaded_at AS valid_from, lead(loaded_at) OVER v AS valid_to,
+       Div, Season, Date, Time, HomeTeam, AwayTeam, FTHG, FTAG, FTR, HTHG, HTAG, HTR, HS, "AS", HST, AST,
+       B365H, B365D, B365A, AvgH, AvgD, AvgA
+FROM changed WHERE landing = 1 OR now IS DISTINCT FROM before
+WINDOW v AS (PARTITION BY match_id ORDER BY loaded_at)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.operators import analytics, cleaning
+from matchform.operators import analytics, cleaning, strengths
 from matchform.plans.inputs import latest_results, usable_ratings
 from matchform.sources import tables
 
@@ -83,3 +83,8 @@ def approx_teams_by_division(spark: SparkSession, folder: str) -> DataFrame:
 def odds_quantiles_by_division(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of home-win odds per division."""
     return analytics.odds_quantiles_by_division(latest_results(spark, folder))
+
+
+def team_strengths(spark: SparkSession, folder: str) -> DataFrame:
+    """The strength of every team in each season, and the season's home advantage, from results alone."""
+    return strengths.team_strengths(latest_results(spark, folder, ("Season", "HomeTeam", "AwayTeam", "FTHG", "FTAG")))

@@ -108,3 +108,10 @@ def match_points(spark: SparkSession, folder: str) -> DataFrame:
 def match_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Coded result of every current match, to label stored features by match_id."""
     return cleaning.match_labels(latest_results(spark, folder))
+
+
+def match_version_history(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Every landed version of each match with its period of validity, stored as a table and read back."""
+    path = table_path or work_folder(spark, "match_versions")
+    cleaning.match_version_history(tables.match_results(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

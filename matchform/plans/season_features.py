@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.operators import features as feat
-from matchform.plans.inputs import feature_inputs
+from matchform.operators.cleaning import latest_match_results
+from matchform.plans.inputs import FeatureInputs, feature_inputs
 from matchform.session import work_folder
 from matchform.sources import tables
 
@@ -28,12 +29,23 @@ def catalog_seasons(spark: SparkSession, folder: str) -> list[str]:
 def season_features(spark: SparkSession, folder: str, seasons: list[str]) -> DataFrame:
     """The ten features of every match of ``seasons``.
 
-    The season filter is on the leading window partition key, so Catalyst
-    pushes it below the windows and into the Parquet scan.
+    A match's season is that of its current version, so the filter applies
+    after that has been picked; from there on only these seasons are shuffled.
     """
     f = feature_inputs(spark, folder)
-    latest = f.latest.filter(F.col("Season").isin(*seasons))
-    return feat.match_features(latest, f.ratings.filter(F.col("Season").isin(*seasons)), f.ratings_bound, True, f.hot)
+    return _features_of(f, f.latest, seasons)
+
+
+def _features_of(f: FeatureInputs, latest: DataFrame, seasons: list[str]) -> DataFrame:
+    chosen = F.col("Season").isin(*seasons)
+    return feat.match_features(latest.filter(chosen), f.ratings.filter(chosen), f.ratings_bound, True, f.hot)
+
+
+def current_by_season(latest: DataFrame) -> DataFrame:
+    """Store current versions in one folder for each season, so that a job on one season reads no other."""
+    path = work_folder(latest.sparkSession, "current_results")
+    latest.repartition("Season", F.pmod("match_id", F.lit(16))).write.partitionBy("Season").parquet(path)
+    return latest.sparkSession.read.schema(latest.schema).parquet(path)
 
 
 def write_season_features(features: DataFrame, table_path: str) -> None:
@@ -106,7 +118,8 @@ def restart_season_features(
 ) -> DataFrame:
     """Build the catalogued seasons one at a time, resuming where an earlier run stopped.
 
-    Each season is written to its own staging folder, marked complete there
+    Current versions are picked once and stored by season; each season then
+    reads only its own.  Each season is written to its own staging folder, marked complete there
     and then moved into place as ``Season=<name>`` with one rename, so marker
     and rows arrive together.  A restarted run skips marked seasons.  A season
     folder without the marker is set aside under ``_replaced`` and built
@@ -114,7 +127,7 @@ def restart_season_features(
     (used to exercise restarts).
     """
     path = table_path or work_folder(spark, "season_features")
-    built = 0
+    built, inputs, latest = 0, None, None
     for season in catalog_seasons(spark, folder):
         target = f"{path}/Season={season}"
         if _exists(spark, f"{target}/{COMPLETE}"):
@@ -123,7 +136,10 @@ def restart_season_features(
             break
         run = f"{season}-{uuid.uuid4().hex}"
         staging = f"{path}/_staging/{run}"
-        season_features(spark, folder, [season]).select("match_id", *feat.FEATURES).write.parquet(staging)
+        if inputs is None:
+            inputs = feature_inputs(spark, folder)
+            latest = current_by_season(inputs.latest)
+        _features_of(inputs, latest, [season]).select("match_id", *feat.FEATURES).write.parquet(staging)
         _touch(spark, f"{staging}/{COMPLETE}")
         if _exists(spark, target):
             _rename(spark, target, f"{path}/_replaced/{run}")
@@ -139,3 +155,56 @@ def read_finished_seasons(spark: SparkSession, table_path: str) -> DataFrame:
     finished = [f for f in folders if f.startswith("Season=") and _exists(spark, f"{table_path}/{f}/{COMPLETE}")]
     df = spark.read.option("basePath", table_path).parquet(*[f"{table_path}/{f}" for f in finished])
     return df.select(*STORED_COLUMNS)
+
+
+def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The matches whose stored features differ from the new ones: match_id, change, Season and the new features."""
+    before = old.select("match_id", F.struct("Season", *feat.FEATURES).alias("_old"))
+    after = new.select("match_id", F.struct("Season", *feat.FEATURES).alias("_new"))
+    moved = F.col("_old.Season") != F.col("_new.Season")
+    for c in feat.FEATURES:
+        moved = moved | (F.abs(F.col(f"_old.{c}") - F.col(f"_new.{c}")) > 1e-9)
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").when(moved, "changed")
+    found = before.join(after, "match_id", "full").withColumn("change", change).where("change is not null")
+    season = F.coalesce("_new.Season", "_old.Season").alias("Season")
+    return found.select("match_id", "change", season, *[F.col(f"_new.{c}").alias(c) for c in feat.FEATURES], F.col("_old.Season").alias("_left"))
+
+
+def update_stored_features(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Bring stored features up to date with the last day of landings; returns the matches that changed.
+
+    Only seasons that a landed match belongs or belonged to are computed and
+    compared, and only those with a change are written again.  Without
+    ``table_path``, the features as they stood before that day are stored first.
+    """
+    results = tables.match_results(spark, folder)
+    day = F.to_date("loaded_at")
+    last = results.agg(F.max(day)).first()[0]
+    inputs = feature_inputs(spark, folder)
+    narrow = results.select("match_id", "loaded_at", *feat.FEATURE_INPUT_COLUMNS)
+    path = table_path
+    if path is None:
+        path = work_folder(spark, "season_features")
+        earlier = latest_match_results(narrow.where(day < F.lit(last)))
+        write_season_features(feat.match_features(earlier, inputs.ratings, inputs.ratings_bound, True, inputs.hot), path)
+    landed = results.where(day == F.lit(last)).select("match_id").distinct()
+    seasons = [r.Season for r in results.join(landed, "match_id", "left_semi").select("Season").distinct().collect()]
+
+    schema = feat.match_features(inputs.latest, inputs.ratings, inputs.ratings_bound, True, inputs.hot).schema
+    stored = spark.read.schema(schema).parquet(path).where(F.col("Season").isin(*seasons))
+    run = work_folder(spark, "feature_changes")
+    feature_changes(stored, _features_of(inputs, inputs.latest, seasons)).write.parquet(f"{run}/changes")
+    changes = spark.read.parquet(f"{run}/changes")
+
+    touched = sorted({s for r in changes.select("Season", "_left").distinct().collect() for s in r if s is not None})
+    kept = stored.where(F.col("Season").isin(*touched)).join(changes.select("match_id"), "match_id", "left_anti")
+    new = changes.where("change <> 'removed'")
+    kept.select(*STORED_COLUMNS).unionByName(new.select(*STORED_COLUMNS)).write.parquet(f"{run}/seasons")
+    updated = spark.read.parquet(f"{run}/seasons")
+    write_season_features(updated, path)
+    left = {r.Season for r in updated.select("Season").distinct().collect()}
+    for season in touched:
+        if season not in left:
+            # All matches of the season are gone.
+            updated.limit(0).drop("Season").write.mode("overwrite").parquet(f"{path}/Season={season}")
+    return changes.drop("_left")
