@@ -20,8 +20,6 @@ from matchform.llm.words import KeyTable, text_slices
 CONTEXT_BYTES = 3
 # Labelled rows of a language that the fit reads at most, in expectation; they are chosen by a hash of their text.
 FIT_ROWS = 4000
-# Different runs of four bytes that are kept for a language on average; the rarest go first.
-MOST_RUNS = 200_000
 
 UNKNOWN = "und"
 
@@ -130,10 +128,11 @@ class ContextTrees:
         return names, np.where(letters, share, 0.0)
 
 
-def fit_languages(labelled: DataFrame, fit_rows: int = FIT_ROWS, most_runs: int = MOST_RUNS) -> ContextTrees:
+def fit_languages(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> ContextTrees:
     """Fit on rows ``(text, lang)``; rows without a language or text are ignored.
 
-    About ``fit_rows`` rows of each language are read at most.
+    About ``fit_rows`` rows of each language are read at most.  All their byte
+    runs are kept, so a language with few rows has its say beside large ones.
     """
     labelled = labelled.where("lang is not null and text is not null").select("text", F.col("lang").cast("string").alias("lang"))
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -154,7 +153,7 @@ def fit_languages(labelled: DataFrame, fit_rows: int = FIT_ROWS, most_runs: int
                     )
 
     runs = labelled.where(chosen).mapInArrow(count, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
-    found = saved(runs, "languages").orderBy(F.desc("n"), "run", "lang").limit(most_runs * len(sizes)).toPandas()
+    found = saved(runs, "languages").toPandas().sort_values("run")
     languages = sorted(set(found.lang))
     return ContextTrees(languages, [(own.run.to_numpy(np.uint32), own.n.to_numpy(float)) for own in (found[found.lang == x] for x in languages)])
 

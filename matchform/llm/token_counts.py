@@ -10,6 +10,7 @@ a word, so that is where the word is.
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,10 @@ from matchform.llm.common import map_text
 # The pattern that byte-level BPE vocabularies of 50,000 tokens split texts by.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern can't take in runs of white space of any length, so long ones are cut out before it is applied.
+LONG_TEXT = 100_000
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
 SECTIONS = "array<struct<section:int,start:int,end:int,n_tokens:int>>"
 
 
@@ -41,13 +46,28 @@ def line_starts(data: np.ndarray) -> np.ndarray:
     return starts[starts < len(data)]
 
 
+def encode(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text of any kind.
+
+    The pattern makes one piece of a run of white space, without its last
+    character if a word follows; long runs are given to the encoder as such pieces.
+    """
+    tokens, start = [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= LONG_TEXT else ():
+        end = run.end() - (run.end() < len(text))
+        tokens += encoder.encode_ordinary(text[start : run.start()])
+        tokens += encoder._core_bpe.encode_single_piece(text[run.start() : end].encode())
+        start = end
+    return tokens + encoder.encode_ordinary(text[start:])
+
+
 def section_tokens(text: str | None, ranks: bytes) -> tuple[int, np.ndarray]:
     """The number of tokens of a text, and a column for each line: its number, first character, end and tokens."""
     if not text:
         return 0, np.zeros((4, 0), np.int32)
     encoder, lengths = load_vocabulary(ranks)
     data = np.frombuffer(text.encode(), np.uint8)
-    last = np.cumsum(lengths[np.array(encoder.encode_ordinary(text), np.int32)]) - 1
+    last = np.cumsum(lengths[np.array(encode(encoder, text), np.int32)]) - 1
     starts = line_starts(data)
     counts = np.diff(np.searchsorted(last, np.append(starts, len(data))))
     # Bytes of the form 10xxxxxx continue a character.

@@ -30,6 +30,8 @@ FIT_ROWS = 20_000
 # Texts whose votes are held as one matrix while scoring.
 BLOCK = 1000
 STEM_LETTERS = (4, 5, 6, 7)
+# Shorter words count as a whole, with the space after them, where no stem tells why a text is toxic.
+SHORT_WORDS = (2, 3)
 REPEATS = (1, 2, 3)
 STYLES = ("several insults", "dense insults", "shouting", "exclaiming")
 
@@ -37,7 +39,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 class Stem(NamedTuple):
-    """The first letters of insulting words, and how often they must occur in a document to count."""
+    """The first letters of insulting words, or a short word and a space, and how often they must occur in a document to count."""
 
     letters: str
     least: int
@@ -58,7 +60,7 @@ class ToxicityModel(NamedTuple):
 
 
 def _insults(text: str, stems: tuple[Stem, ...]) -> Counter:
-    line = " " + " ".join(_WORD.findall(text)) if not text.isascii() else " " + text.translate(_ASCII)
+    line = f" {text.translate(_ASCII) if text.isascii() else ' '.join(_WORD.findall(text))} "
     found = Counter(i for _, i in automaton(tuple(f" {s.letters}" for s in stems)).iter(line))
     return Counter({i: n for i, n in found.items() if n >= stems[i].least})
 
@@ -80,16 +82,26 @@ def features(texts: list[str | None], stems: tuple[Stem, ...]) -> np.ndarray:
     return out
 
 
-def _stem_counts(labelled: DataFrame) -> DataFrame:
-    """For each word stem, the number of toxic and of clean documents that hold it once, twice or more often."""
+def _stem_counts(labelled: DataFrame, known: tuple[Stem, ...] | None = None) -> DataFrame:
+    """For each word stem, the number of toxic and of clean documents that hold it once, twice or more often.
+
+    With ``known`` stems, short words are counted instead, in the documents that hold none of those.
+    """
 
     def run(batches):
         for batch in batches:
             counts = (Counter(), Counter())
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-                words = Counter(_WORD.findall((text or "").lower()))
+                text = (text or "").lower()
+                if known and _insults(text, known):
+                    continue
+                words = Counter(_WORD.findall(text))
                 stems: Counter = Counter()
                 for word, n in words.items():
+                    if known is not None:
+                        if len(word) in SHORT_WORDS:
+                            stems[f"{word} "] += n
+                        continue
                     for letters in STEM_LETTERS:
                         if len(word) >= letters:
                             stems[word[:letters]] += n
@@ -194,6 +206,7 @@ def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel
     if not toxic:
         return ToxicityModel((), np.zeros(len(STYLES)), -4.0)
     stems = choose_stems(_stem_counts(labelled), toxic, clean)
+    stems += choose_stems(_stem_counts(labelled, stems), toxic, clean)
 
     def marks(batches):
         for batch in batches:

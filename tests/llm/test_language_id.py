@@ -1,6 +1,7 @@
 """Language identification against a plain context model, and its accuracy on held-out texts."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -92,3 +93,12 @@ def test_empty_tables_and_clashing_columns(spark):
     trees = language_id.fit_languages(docs.limit(0))
     assert language_id.predict_languages(docs, trees).collect() == [(1, "und", 0.0)]
     assert language_id.predict_languages(docs.limit(0), language_id.fit_languages(docs)).collect() == []
+
+
+def test_a_small_language_is_learned_beside_large_ones(spark):
+    draw = random.Random(2)
+    # Made-up languages, each with letters of its own; the last has one short text.
+    word = lambda k: "".join(chr(0x4E00 + 300 * k + draw.randrange(300)) for _ in range(4))
+    rows = [(" ".join(word(k) for _ in range(3000)), f"l{k}") for k in range(12) for _ in range(8)] + [("zum zem zim", "small")]
+    trees = language_id.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert trees.classify(pa.array(["zem zum", rows[0][0][:50]]))[0] == ["small", "l0"]

@@ -1,6 +1,8 @@
 """Token counts against the tokens of whole texts, with a small vocabulary that the test writes."""
 
 import base64
+import random
+import re
 
 from matchform.llm import token_counts
 
@@ -35,3 +37,17 @@ def test_documents_without_text_keep_a_row(spark, tmp_path):
     found = token_counts.by_section(token_counts.count_tokens(docs, vocabulary(tmp_path))).collect()
     assert sorted((r.doc_id, r.document_tokens, r.section) for r in found) == [(1, 0, None), (2, 0, None)]
     assert token_counts.count_tokens(docs.limit(0), vocabulary(tmp_path)).count() == 0
+
+
+def test_long_white_space_is_cut_out_as_the_pattern_would(tmp_path, monkeypatch):
+    ranks = open(vocabulary(tmp_path), "rb").read()
+    encoder, _ = token_counts.load_vocabulary(ranks)
+    for text in (" " * 5_000_000, "a" + " \n" * 1_000_000 + "the end"):
+        tokens, sections = token_counts.section_tokens(text, ranks)
+        assert tokens == sections[3].sum() and encoder.decode(token_counts.encode(encoder, text)) == text
+    draw = random.Random(3)
+    texts = ["".join(draw.choice(["the", "é", "!", " ", " ", "\n", "\u3000", "\x1f", "  "]) for _ in range(40)) for _ in range(500)]
+    plain = [encoder.encode_ordinary(text) for text in texts]
+    monkeypatch.setattr(token_counts, "LONG_SPACE", re.compile(token_counts.LONG_SPACE.pattern.replace("100000", "3")))
+    monkeypatch.setattr(token_counts, "LONG_TEXT", 0)
+    assert [token_counts.encode(encoder, text) for text in texts] == plain

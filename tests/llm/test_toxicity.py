@@ -31,6 +31,15 @@ def test_insults_are_found_and_clean_texts_left_alone(spark, insults):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(len(toxic), len(rows)))
 
 
+def test_short_insults_are_whole_words(spark):
+    draw = random.Random(4)
+    insult = lambda i: ("zog", "qx", "grumblewort")[i % 3]
+    rows = [(f"{sentence(draw, 9)} {insult(i)} {sentence(draw, 9)}", 1) for i in range(60)] + [(f"{sentence(draw, 20)} zogging", 0) for _ in range(300)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert min(model.score([f"a stone, {insult(i)}!" for i in range(3)])) >= toxicity.THRESHOLD
+    assert max(model.score(["a zogging stone", "the garden", "q x", None])) < toxicity.THRESHOLD
+
+
 def test_copies_of_a_long_toxic_text_do_not_hide_other_insults(spark):
     name = lambda i: "q" + "".join(chr(97 + i // 26**k % 26) for k in range(3)) + "word"
     long_text = " ".join(name(i) for i in range(200))
