@@ -25,9 +25,14 @@ def match_features(
     Matches whose date does not parse are written to a quarantine side table
     (by default below the checkpoint folder).
     """
-    undated = undated_matches(latest_results(spark, folder, ("Season", "Date", "HomeTeam", "AwayTeam")))
+    f = feature_inputs(spark, folder, hot_rows)
+    # Current versions are picked once for both tables.
+    path = work_folder(spark, "current_results")
+    f.latest.write.parquet(path)
+    latest = spark.read.schema(f.latest.schema).parquet(path)
+    undated = undated_matches(latest).select("match_id", "loaded_at", "Season", "Date", "HomeTeam", "AwayTeam", "match_date")
     undated.write.mode("overwrite").parquet(quarantine_path or work_folder(spark, "undated_matches"))
-    return _features(spark, folder, True, True, hot_rows)
+    return feat.match_features(latest, f.ratings, f.ratings_bound, True, f.hot)
 
 
 def prematch_features(spark: SparkSession, folder: str, hot_rows: int = HOT_SERIES_ROWS) -> DataFrame:

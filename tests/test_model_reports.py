@@ -1,5 +1,6 @@
 """Model reports, the feature stage, unified names and CSV files, against values worked out another way."""
 
+import datetime as dt
 import math
 import tempfile
 
@@ -36,6 +37,20 @@ def test_features_as_known_use_only_landed_results(spark, sf_small):
         assert close(feat.finish_features(frame, True, ("match_id", "captured_at")).first().asDict(), found[match_id, at])
 
 
+def test_a_match_never_counts_in_its_own_form(spark, tmp_path):
+    # Made-up rows: the fixture itself landed early under an older date, and another match changed sides later.
+    results = "match_id long, loaded_at timestamp, Div string, Season string, Date string, HomeTeam string, AwayTeam string, FTHG int, FTAG int, FTR string, HST int, AST int, B365H double, B365D double, B365A double"
+    at = lambda day: dt.datetime(2025, 9, day)
+    row = lambda i, day, date, home, away, goals: (i, at(day), "E", "2025-2026", date, home, away, goals, 0, "H", None, 1, None, None, None)
+    rows = [row(1, 1, "1/9/2025", "A", "B", 9), row(2, 2, "2/9/2025", "A", "C", 3), row(2, 8, "2/9/2025", "C", "A", 3), row(3, 2, "TBC", "A", "D", 7)]
+    spark.createDataFrame(rows, results).write.parquet(str(tmp_path / "match_results.parquet"))
+    odds = [(1, at(day), "2025-2026", "10/9/2025", "A", "B", 2.0) for day in (3, 9)]
+    spark.createDataFrame(odds, "match_id long, captured_at timestamp, Season string, Date string, HomeTeam string, AwayTeam string, B365H double").write.parquet(str(tmp_path / "fixture_odds.parquet"))
+    spark.createDataFrame([], "Team string, Overall int, Attack int, Midfield int, Defense int, Season string").write.parquet(str(tmp_path / "team_ratings.parquet"))
+    found = {r.captured_at.day: r.Home_Last3_Wins for r in model_reports.features_as_known(spark, str(tmp_path)).collect()}
+    assert found == {3: 1.0, 9: 0.0}
+
+
 def test_feature_stage_reloads_inside_a_pipeline(spark, sf_small):
     landed = tables.match_results(spark, sf_small)
     stage = MatchFeatures(ratingsPath=tables.table_path(sf_small, tables.TEAM_RATINGS))
