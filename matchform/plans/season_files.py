@@ -27,7 +27,7 @@ def downloaded_matches(spark: SparkSession, folder: str, quarantine_path: str |
     Lines that cannot be a match, those without a date or a team included, are
     written to a quarantine table with the reason.
     """
-    good, _ = parse_downloads(spark, folder, quarantine_path, linkage.line_faults)
+    good = parse_downloads(spark, folder, quarantine_path, linkage.line_faults)
     sides = ("Season", "HomeTeam", "AwayTeam")
     landed = [table(spark, folder).select("match_id", *sides) for table in (tables.match_results, tables.fixture_odds)]
     path = work_folder(spark, "team_names")

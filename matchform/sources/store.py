@@ -10,9 +10,11 @@ are still using them.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -68,6 +70,32 @@ def make_current(spark: SparkSession, root: str, name: str) -> str:
     return f"{root}/versions/{name}"
 
 
+def publish_parts(df: DataFrame, root: str, by: str) -> None:
+    """Publish a version in which the rows of ``df`` replace the parts they belong to, one for each value of ``by``.
+
+    Other parts are neither read nor written; the new version names their former folders.
+    """
+    spark = df.sparkSession
+    name = uuid.uuid4().hex
+    folder = f"{root}/parts/{name}"
+    df.withColumn("part", F.col(by)).write.partitionBy("part").parquet(folder)
+    fs, path, _ = _fs(spark, folder)
+    written = {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(path) if s.isDirectory()}
+    _write_text(spark, f"{root}/versions/{name}", json.dumps(current_parts(spark, root) | written))
+    make_current(spark, root, name)
+
+
+def current_parts(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of each part of the current version; empty before the first publish."""
+    path = current_version(spark, root)
+    return json.loads(_read_text(spark, path)) if path else {}
+
+
+def read_parts(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of a table that is published in parts."""
+    return spark.read.parquet(*current_parts(spark, root).values())
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The current version of the table at ``root``."""
     path = current_version(spark, root)

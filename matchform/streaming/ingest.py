@@ -17,22 +17,32 @@ from matchform.streaming.common import BATCH, path_exists, run_available, table_
 
 
 def _ingest_step(spark: SparkSession, folder: str, root: str):
-    """foreachBatch step: land, quarantine and parse the batch's files, then republish the store."""
+    """foreachBatch step: land, quarantine and parse the batch's files, then republish the seasons they belong to."""
     starting_store = latest_results(spark, folder)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
         files = lines.filter(F.col("line_no") == 1).count()
         downloads.land_raw_files(lines, f"{root}/raw")
-        bad = downloads.quarantine_download_lines(lines, files)
+        rows = downloads.bound_lines(lines, files).persist(StorageLevel.MEMORY_AND_DISK)
+        bad = rows.where("reason is not null").select("file_name", "line_no", "reason", "line")
         bad.write.mode("overwrite").parquet(f"{root}/quarantine/{BATCH}={batch_id}")
-        parsed = downloads.scan_match_downloads(lines, files, keep_fetch_time=True)
-        parsed.write.mode("overwrite").parquet(f"{root}/parsed/{BATCH}={batch_id}")
+        parsed = rows.where("reason is null").select("file_name", "line_no", "fetched_at", "Season", *downloads.MATCH_COLUMNS)
+        seasons = [r.Season for r in parsed.select("Season").distinct().collect()]
+        parsed.withColumn("part", F.col("Season")).write.mode("overwrite").partitionBy("part").parquet(f"{root}/parsed/{BATCH}={batch_id}")
         lines.groupBy("file_name").agg(F.max("fetched_at").alias("fetched_at")).write.mode("overwrite").parquet(
             f"{root}/files/{BATCH}={batch_id}"
         )
-        every_file = spark.read.parquet(f"{root}/parsed").drop(BATCH)
-        store.publish(merge.upsert_match_results(starting_store, every_file), f"{root}/store")
+        if not store.current_parts(spark, f"{root}/store"):
+            store.publish_parts(merge.upsert_match_results(starting_store, parsed.limit(0)), f"{root}/store", "Season")
+        if seasons:
+            # The folders below ``parsed`` are named by season, so other seasons are not read.
+            schema = parsed.withColumn("part", F.col("Season")).schema
+            every_file = spark.read.schema(schema).option("basePath", f"{root}/parsed").parquet(f"{root}/parsed")
+            every_file = every_file.where(F.col("part").isin(*seasons)).drop("part", BATCH)
+            started = starting_store.where(F.col("Season").isin(*seasons))
+            store.publish_parts(merge.upsert_match_results(started, every_file), f"{root}/store", "Season")
+        rows.unpersist()
         lines.unpersist()
 
     return step
@@ -45,32 +55,32 @@ def incremental_download_ingest(spark: SparkSession, folder: str, root: str | No
     is handled once across restarts; a batch replayed after a failure
     rewrites its own folders.  Every batch lands its files in the raw area,
     writes its failing lines to the quarantine side table, adds its parsed
-    rows, and publishes the store merged with every file seen so far.  A
-    file that arrives again with the same content merges to the same table.
+    rows, and publishes the store anew.  Only the seasons of its files are
+    merged and written; readers see one whole version all the same.  A file
+    that arrives again with the same content merges to the same table.
     """
     root = root or work_folder(spark, "download_ingest")
     lines = table_stream(spark, folder, "download_lines")
     writer = lines.writeStream.foreachBatch(_ingest_step(spark, folder, root))
     run_available(writer, f"{root}/_checkpoint")
-    return store.read_current(spark, f"{root}/store").select(*merge.MERGED_COLUMNS)
+    return store.read_parts(spark, f"{root}/store").select(*merge.MERGED_COLUMNS)
 
 
-def current_snapshots(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> DataFrame:
-    """The batch's latest snapshot of each match, unless an earlier batch brought a later one.
+def snapshots_to_price(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, all_fixtures: bool) -> DataFrame:
+    """The latest snapshot of each match of the batch, or of all matches seen so far; older ones that come late are left out.
 
-    The capture times of every batch are kept below ``root``.  Only batches
-    before ``batch_id`` are compared, so a replayed batch gives the same rows.
+    The snapshots of every batch are kept below ``root``.  Only those up to
+    ``batch_id`` are read, so a replayed batch gives the same rows.
     """
-    newest = batch.groupBy("match_id").agg(F.max("captured_at").alias("captured_at"))
-    newest.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
-    seen = spark.read.parquet(root).filter(F.col(BATCH) < batch_id)
-    known = seen.groupBy("match_id").agg(F.max("captured_at").alias("_known"))
-    snapshots = cleaning.latest_fixture_odds(batch).join(known, "match_id", "left")
-    return snapshots.filter(F.col("_known").isNull() | (F.col("_known") <= F.col("captured_at"))).drop("_known")
+    batch.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
+    seen = spark.read.parquet(root).where(F.col(BATCH) <= batch_id)
+    newest = seen.groupBy("match_id").agg(F.max("captured_at").alias("captured_at"))
+    chosen = seen if all_fixtures else seen.where(F.col(BATCH) == batch_id)
+    return cleaning.latest_fixture_odds(chosen.drop(BATCH).join(newest, ["match_id", "captured_at"], "left_semi"))
 
 
 def _bets_step(spark: SparkSession, folder: str, root: str):
-    """foreachBatch step: refresh the model when new results have landed, then price the batch."""
+    """foreachBatch step: refresh the model when new results have landed, then price the fixtures that they or new snapshots concern."""
     ratings, bound = usable_ratings(spark, folder)
     hot = HotSeries.of(tables.match_results(spark, folder))
 
@@ -85,7 +95,9 @@ def _bets_step(spark: SparkSession, folder: str, root: str):
             fitted = train_prematch_model(spark, folder, model_path)
             spark.range(1).write.mode("overwrite").parquet(f"{model_path}-saved")
         latest = cleaning.latest_match_results(results)
-        snapshots = betting.unplayed_fixtures(current_snapshots(spark, batch, batch_id, f"{root}/prices"), latest)
+        landed = not batch.where("snapshot is null").isEmpty()
+        prices = snapshots_to_price(spark, batch.where("snapshot is not null").select("snapshot.*"), batch_id, f"{root}/prices", landed)
+        snapshots = betting.unplayed_fixtures(prices, latest)
         frame = betting.finish_fixture_features(
             betting.fixture_features(snapshots, latest, ratings, bound, hot), extra=(*BET_COLUMNS[1:5], "captured_at")
         )
@@ -97,17 +109,21 @@ def _bets_step(spark: SparkSession, folder: str, root: str):
 
 
 def stream_value_bets(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Emit value bets continuously as odds snapshots arrive.
+    """Emit value bets continuously as odds snapshots and results arrive.
 
-    For each batch of snapshots the pre-match model is refitted when results
-    have landed since the last fit (and reloaded otherwise), the latest
-    snapshot of every unplayed fixture is priced, and the bets with positive
+    A batch of snapshots prices the fixtures it holds.  New results change the
+    form behind every fixture, so they price all that are still unplayed, even
+    if no snapshot comes with them.  For each batch the pre-match model is refitted when results
+    have landed since the last fit (and reloaded otherwise), and the bets with positive
     expected value are appended to the bets log with the landing time of
     the results the model saw.
     """
     root = root or work_folder(spark, "stream_value_bets")
-    snaps = table_stream(spark, folder, "fixture_odds")
-    writer = snaps.writeStream.foreachBatch(_bets_step(spark, folder, root))
+    odds = table_stream(spark, folder, "fixture_odds")
+    snapshots = odds.select(F.struct(*odds.columns).alias("snapshot"))
+    # Of results, only their arrival matters here; the step reads the table itself.
+    results = table_stream(spark, folder, "match_results").select(F.lit(None).cast(snapshots.schema["snapshot"].dataType).alias("snapshot"))
+    writer = snapshots.union(results).writeStream.foreachBatch(_bets_step(spark, folder, root))
     run_available(writer, f"{root}/_checkpoint")
     bets = spark.read.parquet(f"{root}/bets")
     return bets.select(BATCH, *BET_COLUMNS, "captured_at", "results_through")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from matchform.operators import cleaning, merge
 from matchform.plans import season_features as season_jobs
-from matchform.sources import downloads, store
+from matchform.sources import downloads, store, tables
+from matchform.streaming import ingest as stream_ingest
 from matchform.streaming import results as stream_results
 
 FETCH = dt.datetime(2025, 12, 23, 5, 0, 0)
@@ -156,3 +157,30 @@ def test_rebuilding_one_season_replaces_only_that_season(spark, sf_small):
     after = spark.read.parquet(root)
     assert sorted(map(tuple, after.filter(F.col("Season") != "2020-2021").collect())) == sorted(map(tuple, before))
     assert after.filter(F.col("Season") == "2020-2021").count() > 0
+
+
+def test_a_batch_writes_only_the_seasons_it_touches(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "Season string, n int")
+    root = str(tmp_path / "table")
+    store.publish_parts(rows, root, "Season")
+    before = store.current_parts(spark, root)
+    store.publish_parts(spark.createDataFrame([("b", 4), ("c", 5)], "Season string, n int"), root, "Season")
+    after = store.current_parts(spark, root)
+    assert after["part=a"] == before["part=a"] and after["part=b"] != before["part=b"]
+    assert sorted(map(tuple, store.read_parts(spark, root).collect())) == [("a", 1), ("a", 2), ("b", 4), ("c", 5)]
+
+
+def test_new_results_alone_bring_new_bets(spark, sf_small, tmp_path):
+    results, day = tables.match_results(spark, sf_small), F.to_date("loaded_at")
+    last = results.agg(F.max(day)).first()[0]
+    for name in ("fixture_odds", "team_ratings"):
+        tables.read_table(spark, sf_small, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    landed = str(tmp_path / "match_results.parquet")
+    results.where(day < F.lit(last)).write.parquet(landed)
+    root = str(tmp_path / "bets")
+    first = stream_ingest.stream_value_bets(spark, str(tmp_path), root).select("batch").distinct().count()
+    results.where(day == F.lit(last)).write.mode("append").parquet(landed)
+    found = stream_ingest.stream_value_bets(spark, str(tmp_path), root)
+    later = found.where(F.col("batch") >= first)
+    assert later.count() > 0 and later.join(results, "match_id").count() == 0
+    assert later.agg(F.min(F.to_date("results_through"))).first()[0] == last

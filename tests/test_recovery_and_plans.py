@@ -77,7 +77,7 @@ def test_a_late_old_snapshot_is_not_priced_again(spark):
     day = lambda n: __import__("datetime").datetime(2025, 9, n)
     odds = lambda *rows: spark.createDataFrame([(m, day(d), "2025-2026", "20/09/2025", None, "D1", "A", "B", *[2.0] * 6) for m, d in rows], schema)
     root = tempfile.mkdtemp(prefix="prices-")
-    priced = lambda batch, n: sorted((r.match_id, r.captured_at.day) for r in stream_ingest.current_snapshots(spark, batch, n, root).collect())
+    priced = lambda batch, n: sorted((r.match_id, r.captured_at.day) for r in stream_ingest.snapshots_to_price(spark, batch, n, root, False).collect())
     assert priced(odds((1, 8), (2, 1)), 0) == [(1, 8), (2, 1)]
     late = odds((1, 1), (2, 8), (3, 1), (3, 8))
     assert priced(late, 1) == [(2, 8), (3, 8)] == priced(late, 1)
