@@ -4,11 +4,16 @@ Lines are compared as sets of words, by an exact similarity join.  The words of
 a line are ordered from rare to frequent.  Two similar lines must then share a
 word within a short prefix, so lines meet only in lists of their prefix words.
 Lengths, positions in the prefix and a parity mark of the whole set rule out
-most meetings; the rest are confirmed on the full sets.
+most meetings.  Lines that still have a partner in a list meet there again with
+all their words.  Each list counts the links of its lines, and a pair counts
+only in the list of the first word that it shares, so no row is ever made for a
+pair.
 """
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,14 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.common import row_key, saved
-from matchform.llm.near_dedup import confirmed
 from matchform.llm.words import Slice, mix, split_words, text_slices
 
 SIMILARITY_PERCENT = 80
 # Words are counted in this many places; words that share one only order less well.
 COUNT_PLACES = 1 << 21
+# Longer lists are split into blocks of about this many sets and words, and every two blocks meet in a task of their own.
+BLOCK_SETS = 2048
+BLOCK_WORDS = 1 << 21
+# Pairs that a task compares at once.
+PAIRS_AT_ONCE = 1 << 20
 
-_LINE = "row_key long, doc_id long, line int, set_key long, size int, even long, odd long, own int, prefix array<int>"
+_LINE = "row_key long, doc_id long, line int, set_key long, size int, even long, odd long, own int, prefix array<long>"
 
 
 def _place(key: np.ndarray) -> np.ndarray:
@@ -100,7 +109,7 @@ def _describe(counts: np.ndarray, percent: int):
                         pa.array(even.view(np.int64)),
                         pa.array(odd.view(np.int64)),
                         pa.array(own.astype(np.int32)),
-                        pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), pa.array((prefix >> np.uint64(32)).astype(np.uint32).view(np.int32))),
+                        pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), pa.array(prefix.view(np.int64))),
                     ],
                     names=["row_key", "doc_id", "line", "set_key", "size", "even", "odd", "own", "prefix"],
                 )
@@ -108,32 +117,172 @@ def _describe(counts: np.ndarray, percent: int):
     return run
 
 
-def _chosen_lines(batches):
-    """The text of each line that ``chosen`` lists, with its set."""
-    for batch in batches:
-        lists, chosen = _lines(batch.column("text")), batch.column("chosen")
-        line = np.array(pc.struct_field(chosen.flatten(), "line"), np.int64)
-        at = np.array(lists.offsets, np.int64)[np.array(pc.list_parent_indices(chosen), np.int64)] + line
-        yield pa.RecordBatch.from_arrays([pc.struct_field(chosen.flatten(), "set_key"), lists.values.take(pa.array(at))], names=["set_key", "text"])
-
-
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a prefix word and pass the length, position and parity filters."""
-    words = sets.select("set_key", "size", "even", "odd", "own", F.posexplode("prefix").alias("position", "word"))
-    words = words.withColumn("position", F.col("own") + F.col("position")).drop("own")
-    a, b = words.alias("a"), words.alias("b")
-    both = F.col("a.size") + F.col("b.size")
-    left = F.least(F.col("a.size") - F.col("a.position"), F.col("b.size") - F.col("b.position"))
-    # Each word that only one side holds flips one bit.
-    apart = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in ("even", "odd"))
-    similar = (
-        (F.col("a.set_key") < F.col("b.set_key"))
-        & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
-        & ((100 + percent) * left >= percent * both)
-        & ((100 + percent) * (both - apart) >= 2 * percent * both)
-    )
-    met = a.join(b.hint("merge"), (F.col("a.word") == F.col("b.word")) & similar)
-    return met.select(F.col("a.set_key").alias("u"), F.col("b.set_key").alias("v")).distinct()
+def _chosen_sets(counts: np.ndarray):
+    """The words, rare ones first, of each line that ``chosen`` lists."""
+
+    def run(batches):
+        for batch in batches:
+            lists, chosen = _lines(batch.column("text")), batch.column("chosen")
+            wanted = chosen.flatten()
+            set_key, line = (pc.struct_field(wanted, c) for c in ("set_key", "line"))
+            parent = pc.list_parent_indices(chosen)
+            at = np.array(lists.offsets, np.int64)[np.array(parent, np.int64)] + np.array(line, np.int64)
+            named = [set_key, batch.column("doc_id").take(parent), batch.column("row_key").take(parent), line]
+            for part in text_slices(lists.values.take(pa.array(at))):
+                row, key, _ = _rarest_first(part, counts)
+                ends = np.append(0, np.cumsum(np.bincount(row, minlength=part.rows))).astype(np.int32)
+                words = pa.ListArray.from_arrays(pa.array(ends), pa.array(key.view(np.int64)))
+                columns = [*(c.slice(part.first, part.rows) for c in named), words]
+                yield pa.RecordBatch.from_arrays(columns, names=["set_key", "doc_id", "row_key", "line", "words"])
+
+    return run
+
+
+def _whole_lists(batches, rows: int):
+    """Join sorted batches into tables of about ``rows`` rows that hold whole lists; adds each row's list number."""
+    waiting = []
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            waiting.append(batch)
+            if sum(map(len, waiting)) < rows:
+                continue
+        if not sum(map(len, waiting)):
+            return
+        table = pa.Table.from_batches(waiting).combine_chunks()
+        of = np.array(table.column("meeting"), np.int64) >> 2
+        end = len(of) if batch is None else int(np.searchsorted(of, of[-1]))
+        waiting = table.slice(end).to_batches()
+        if end:
+            yield table.slice(0, end), np.cumsum(np.diff(of[:end], prepend=of[0]) != 0)
+
+
+def _near_in_size(of: np.ndarray, size: np.ndarray, position: np.ndarray, percent: int):
+    """Pairs of rows of one list, in runs, whose sizes and positions allow them to be similar; rows are sorted by list and size."""
+    most = (100 + percent) * (size - position) // percent - size
+    end = np.searchsorted(of << 32 | size, of << 32 | np.maximum(most, 0), "right")
+    partners = np.maximum(end - np.arange(len(of)) - 1, 0)
+    total = np.cumsum(partners)
+    first = 0
+    while first < len(of):
+        done = total[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(total, done + PAIRS_AT_ONCE, "right")))
+        n = partners[first:last]
+        a = np.repeat(np.arange(first, last), n)
+        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n)
+        fits = (100 + percent) * (size[b] - position[b]) >= percent * (size[a] + size[b])
+        yield a[fits], b[fits]
+        first = last
+
+
+def _with_partners(percent: int):
+    """The rows that pass all filters together with another row of their list."""
+
+    def run(batches):
+        for table, of in _whole_lists(batches, 1 << 17):
+            column = lambda c: np.array(table.column(c), np.int64)
+            size, position = column("place") >> 32, column("place") & 0xFFFFFFFF
+            order = np.lexsort((size, of))
+            size, position = size[order], position[order]
+            side, before, even, odd = (column(c)[order] for c in ("meeting", "before", "even", "odd"))
+            side &= 3
+            met = np.zeros(len(of), bool)
+            for a, b in _near_in_size(of[order], size, position, percent):
+                # Lines that also share the word before this one meet in an earlier list.
+                new = ((before[a] != before[b]) | (before[a] == 0)) & ((side[a] == 0) | (side[a] != side[b]))
+                a, b = a[new], b[new]
+                # Each word that only one side holds flips one bit.
+                apart = np.bitwise_count(even[a] ^ even[b]).astype(np.int64) + np.bitwise_count(odd[a] ^ odd[b])
+                both = size[a] + size[b]
+                near = (100 + percent) * (both - apart) >= 2 * percent * both
+                met[a[near]] = met[b[near]] = True
+            kept = table.select(["meeting", "set_key", "place"]).take(pa.array(np.sort(order[met])))
+            yield from kept.to_batches()
+
+    return run
+
+
+def _words_in_common(row: np.ndarray, key: np.ndarray, rows: int) -> np.ndarray:
+    """For every two rows, how many keys they share."""
+    _, place, times = np.unique(key, return_inverse=True, return_counts=True)
+    # Only keys that two rows have in common need a column.
+    column = np.cumsum(times > 1) - 1
+    both = np.flatnonzero(times[place] > 1)
+    place, row = column[place[both]], row[both]
+    common = np.zeros((rows, rows), np.float32)
+    columns = int(column[-1]) + 1 if len(column) else 0
+    for first in range(0, columns, 2048):
+        part = slice(None) if columns <= 2048 else (place >= first) & (place < first + 2048)
+        held = np.zeros((rows, min(2048, columns - first)), np.float32)
+        held[row[part], place[part] - first] = 1
+        common += held @ held.T
+    return common
+
+
+def _links_in_lists(percent: int):
+    """For each row, its links within its list, and whether one of them occurs earlier in the corpus."""
+
+    def run(batches):
+        for table, of in _whole_lists(batches, 1 << 12):
+            lists = table.column("words").combine_chunks()
+            words, size = np.array(lists.flatten(), np.int64), np.array(pc.list_value_length(lists), np.int64)
+            starts = np.append(0, np.cumsum(size))
+            side, position = np.array(table.column("meeting"), np.int64) & 3, np.array(table.column("place"), np.int64) & 0xFFFFFFFF
+            doc_id = table.column("doc_id")
+            place = table.column("line"), table.column("row_key"), pc.fill_null(doc_id, 0), pc.is_valid(doc_id)
+            rank = np.empty(len(of), np.int64)
+            rank[np.lexsort([np.array(c, np.int64) for c in place])] = np.arange(len(of))
+            links, late = np.zeros(len(of), np.int64), np.zeros(len(of), bool)
+            edges = np.append(np.flatnonzero(np.diff(of, prepend=-1)), len(of))
+            for low, high in zip(edges[:-1], edges[1:], strict=True):
+                n, here = high - low, slice(low, high)
+                if n < 2:
+                    continue
+                key, row = words[starts[low] : starts[high]], np.repeat(np.arange(n), size[here])
+                common = _words_in_common(row, key, n)
+                linked = (100 + percent) * common >= percent * (size[here, None] + size[here])
+                linked &= (side[here, None] == 0) | (side[here, None] != side[here])
+                np.fill_diagonal(linked, False)
+                if not linked.any():
+                    continue
+                # A pair that shares a rarer word is counted in that word's list.
+                early = np.arange(len(key)) - np.repeat(starts[low:high] - starts[low], size[here]) < position[here][row]
+                linked &= _words_in_common(row[early], key[early], n) == 0
+                links[here] = linked.sum(axis=1)
+                late[here] = (linked & (rank[here] < rank[here, None])).any(axis=1)
+            found = np.flatnonzero(links)
+            yield pa.RecordBatch.from_arrays(
+                [table.column("set_key").combine_chunks().take(pa.array(found)), pa.array(links[found]), pa.array(late[found])], names=["set_key", "links", "late"]
+            )
+
+    return run
+
+
+def _prefix_lists(sets: DataFrame) -> DataFrame:
+    """One row for each set and prefix word, and for each block that a long list's row must meet.
+
+    ``meeting`` names the list; its lowest two bits are 0 where all rows meet
+    each other, else 1 or 2, and then only rows that differ meet.  ``place``
+    holds the size of the set and, in the lower half, the word's position.
+    """
+    words = sets.select("set_key", "size", "even", "odd", "own", "prefix", F.posexplode("prefix").alias("at", "word"))
+    long = words.groupBy("word").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_SETS, F.col("words") / BLOCK_WORDS)).cast("int")
+    long = saved(long.select("word", blocks.alias("blocks")).where("blocks > 1"), "long-lists")
+    named = words.select(
+        "word", "set_key", "even", "odd",
+        (F.shiftleft(F.col("size").cast("long"), 32) + F.col("own") + F.col("at")).alias("place"),
+        F.coalesce(F.get("prefix", F.col("at") - 1), F.lit(0)).alias("before"),
+    ).join(long, "word", "left")
+    block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
+    others = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = named.withColumn("block", F.coalesce(block, F.lit(0))).withColumn("other", F.explode(others))
+    side = F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2)
+    name = F.xxhash64("word", F.least("block", "other"), F.greatest("block", "other"))
+    return dealt.select(name.bitwiseAND(F.lit(-4)).bitwiseOR(side.cast("long")).alias("meeting"), "set_key", "place", "before", "even", "odd")
+
+
+def _by_list(rows: DataFrame) -> DataFrame:
+    return rows.repartition(F.shiftright("meeting", 2)).sortWithinPartitions("meeting")
 
 
 def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -148,22 +297,17 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFr
     """
     keyed = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("row_key"))
     named = docs.select(row_key("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    lines = named.mapInArrow(_describe(_word_counts(docs), percent), _LINE)
+    counts = _word_counts(docs)
+    lines = named.mapInArrow(_describe(counts, percent), _LINE)
     first = F.min(F.struct("doc_id", "row_key", "line")).alias("first")
     sets = saved(lines.groupBy("set_key", "size", "even", "odd").agg(first, F.min("own").alias("own"), F.min("prefix").alias("prefix")), "line-sets")
-    pairs = saved(_candidates(sets, percent), "line-pairs")
-    wanted = pairs.select("u").union(pairs.select("v")).distinct().withColumnRenamed("u", "set_key")
+    met = saved(_by_list(_prefix_lists(sets)).mapInArrow(_with_partners(percent), "meeting long, set_key long, place long"), "line-meetings")
     # A document lists its own lines only, so no list is longer than the document.
-    chosen = sets.join(wanted, "set_key").groupBy("first.row_key").agg(F.collect_list(F.struct("set_key", "first.line")).alias("chosen"))
-    texts = named.select("row_key", "text").join(chosen, "row_key").select("text", "chosen").mapInArrow(_chosen_lines, "set_key long, text string")
-    links = saved(confirmed(pairs, texts.dropDuplicates(["set_key"]), percent, run_words=1), "line-links")
-
-    ways = links.union(links.select("v", "u")).toDF("set_key", "other")
-    others = ways.join(sets.select(F.col("set_key").alias("other"), F.col("first").alias("other_first")), "other")
-    met = others.groupBy("set_key").agg(F.count("*").alias("links"), F.min("other_first").alias("earliest"))
-    judged = sets.join(met, "set_key", "left").select(
-        "first.row_key", "first.line", F.coalesce("links", F.lit(0)).alias("links"), (F.col("earliest") < F.col("first")).alias("late")
-    )
+    chosen = sets.join(met.select("set_key").distinct(), "set_key").groupBy("first.row_key").agg(F.collect_list(F.struct("set_key", "first.line")).alias("chosen"))
+    words = named.join(chosen, "row_key").mapInArrow(_chosen_sets(counts), "set_key long, doc_id long, row_key long, line int, words array<long>")
+    links = _by_list(met.join(words.dropDuplicates(["set_key"]), "set_key")).mapInArrow(_links_in_lists(percent), "set_key long, links long, late boolean")
+    links = links.groupBy("set_key").agg(F.sum("links").alias("links"), F.max("late").alias("late"))
+    judged = sets.join(links, "set_key", "left").select("first.row_key", "first.line", F.coalesce("links", F.lit(0)).alias("links"), "late")
     found = judged.groupBy("row_key").agg(
         F.sum("links").alias("n_links"), F.collect_list(F.when(F.coalesce("late", F.lit(False)), None).otherwise(F.col("line"))).alias("stay")
     )

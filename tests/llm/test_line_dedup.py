@@ -36,3 +36,10 @@ def test_kept_lines_and_links_match_all_pairs(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert line_dedup.repeated_lines(frame(spark, corpus()).limit(0)).count() == 0
+
+
+def test_long_lists_in_blocks_give_the_same_links(spark, monkeypatch):
+    rows = corpus(4)
+    monkeypatch.setattr(line_dedup, "BLOCK_SETS", 4)
+    found = line_dedup.repeated_lines(frame(spark, rows)).select("row.doc_id", "n_links", "kept_text").collect()
+    assert {r.doc_id: (r.n_links, r.kept_text) for r in found} == plain_answer(rows, line_dedup.SIMILARITY_PERCENT)
