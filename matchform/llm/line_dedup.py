@@ -32,7 +32,7 @@ BLOCK_WORDS = 1 << 21
 # Pairs that a task compares at once.
 PAIRS_AT_ONCE = 1 << 20
 
-_LINE = "row_key long, doc_id long, line int, set_key long, size int, even long, odd long, own int, prefix array<long>"
+_LINE = "row_key long, doc_id long, line int, set_key long, size int, even long, odd long, own int, often int, prefix array<long>"
 
 
 def _place(key: np.ndarray) -> np.ndarray:
@@ -43,37 +43,50 @@ def _lines(column: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pc.fill_null(column.cast(pa.string()), ""), "\n")
 
 
-def _word_counts(docs: DataFrame) -> np.ndarray:
-    """For each place, how often its words occur, over all documents."""
+def _grade(counts: np.ndarray) -> np.ndarray:
+    """Counts in steps of less than one percent, below 2^13; 0 for words that occur once."""
+    return ((np.maximum(counts, 1).astype(np.float32).view(np.uint32) >> np.uint32(16)) - np.uint32(0x3F80)).astype(np.uint16)
+
+
+def _word_grades(docs: DataFrame) -> np.ndarray:
+    """For each place, the grade of how often its words occur, over all documents."""
 
     def count(batches):
         total = np.zeros(COUNT_PLACES, np.int64)
         for batch in batches:
-            for part in text_slices(batch.column(0), 4 << 20):
-                place, n = np.unique(_place(split_words(part).key), return_counts=True)
-                total[place] += n
+            for part in text_slices(batch.column(0)):
+                total += np.bincount(_place(split_words(part).key), minlength=COUNT_PLACES)
         places = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total[places])], names=["place", "n"])
 
     found = docs.select(F.col("text").cast("string")).mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(COUNT_PLACES, np.int64)
     out[np.array(found["place"], np.int64)] = np.array(found["n"], np.int64)
-    return out
+    return _grade(out)
 
 
-def _rarest_first(part: Slice, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, keys and counts of the distinct words of each row, rare words before frequent ones."""
+def _rarest_first(part: Slice, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, keys and grades of the distinct words of each row, rare words before frequent ones."""
     words = split_words(part)
-    times = np.minimum(counts[_place(words.key)], (1 << 31) - 1)
-    order = np.lexsort((words.key, words.row << 31 | times))
+    times = grades[_place(words.key)]
+    # A slice has at most 2^20 rows with words, so one number holds the row, the grade and half of the key.
+    number = np.cumsum(np.diff(words.row, prepend=words.row[:1]) != 0).astype(np.uint64)
+    rank = number << np.uint64(44) | times.astype(np.uint64) << np.uint64(31) | words.key >> np.uint64(33)
+    order = np.argsort(rank)
+    if ((np.diff(rank[order]) == 0) & (np.diff(words.key[order]) != 0)).any():
+        order = np.lexsort((words.key, rank))
     row, key, times = words.row[order], words.key[order], times[order]
     new = np.ones(len(key), bool)
     new[1:] = (key[1:] != key[:-1]) | (row[1:] != row[:-1])
     return row[new], key[new], times[new]
 
 
-def _describe(counts: np.ndarray, percent: int):
-    """One row for each line with words: its place, set, parity marks and rarest words."""
+def _describe(grades: np.ndarray, percent: int):
+    """One row for each line with words: its place, set, parity marks and rarest words.
+
+    ``often`` counts the last words of the prefix that occur often enough to have a long list.
+    """
+    frequent = _grade(np.array([BLOCK_SETS]))[0]
 
     def run(batches):
         for batch in batches:
@@ -81,7 +94,7 @@ def _describe(counts: np.ndarray, percent: int):
             lines, parent = lists.flatten(), np.array(pc.list_parent_indices(lists), np.int64)
             number = np.arange(len(lines)) - np.searchsorted(parent, parent)
             for part in text_slices(lines):
-                row, key, times = _rarest_first(part, counts)
+                row, key, times = _rarest_first(part, grades)
                 size = np.bincount(row, minlength=part.rows)
                 full = np.flatnonzero(size)
                 if not len(full):
@@ -96,9 +109,11 @@ def _describe(counts: np.ndarray, percent: int):
                 length[100 * size < percent * (size + 1)] = 0
                 within = np.arange(len(key)) - np.repeat(start, size)
                 # Words that no other line holds come first and lead to no meeting.
-                own = np.add.reduceat((times < 2).astype(np.int64), start)
+                own = np.add.reduceat((times == 0).astype(np.int64), start)
                 own = np.minimum(own, length)
-                prefix = key[(within >= np.repeat(own, size)) & (within < np.repeat(length, size))]
+                inside = (within >= np.repeat(own, size)) & (within < np.repeat(length, size))
+                prefix = key[inside]
+                often = np.add.reduceat((inside & (times >= frequent)).astype(np.int32), start, dtype=np.int32)
                 length -= own
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -109,15 +124,16 @@ def _describe(counts: np.ndarray, percent: int):
                         pa.array(even.view(np.int64)),
                         pa.array(odd.view(np.int64)),
                         pa.array(own.astype(np.int32)),
+                        pa.array(often),
                         pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), pa.array(prefix.view(np.int64))),
                     ],
-                    names=["row_key", "doc_id", "line", "set_key", "size", "even", "odd", "own", "prefix"],
+                    names=["row_key", "doc_id", "line", "set_key", "size", "even", "odd", "own", "often", "prefix"],
                 )
 
     return run
 
 
-def _chosen_sets(counts: np.ndarray):
+def _chosen_sets(grades: np.ndarray):
     """The words, rare ones first, of each line that ``chosen`` lists."""
 
     def run(batches):
@@ -129,7 +145,7 @@ def _chosen_sets(counts: np.ndarray):
             at = np.array(lists.offsets, np.int64)[np.array(parent, np.int64)] + np.array(line, np.int64)
             named = [set_key, batch.column("doc_id").take(parent), batch.column("row_key").take(parent), line]
             for part in text_slices(lists.values.take(pa.array(at))):
-                row, key, _ = _rarest_first(part, counts)
+                row, key, _ = _rarest_first(part, grades)
                 ends = np.append(0, np.cumsum(np.bincount(row, minlength=part.rows))).astype(np.int32)
                 words = pa.ListArray.from_arrays(pa.array(ends), pa.array(key.view(np.int64)))
                 columns = [*(c.slice(part.first, part.rows) for c in named), words]
@@ -265,7 +281,8 @@ def _prefix_lists(sets: DataFrame) -> DataFrame:
     holds the size of the set and, in the lower half, the word's position.
     """
     words = sets.select("set_key", "size", "even", "odd", "own", "prefix", F.posexplode("prefix").alias("at", "word"))
-    long = words.groupBy("word").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
+    frequent = sets.where("often > 0").select("size", F.explode(F.slice("prefix", F.size("prefix") - F.col("often") + 1, F.col("often"))).alias("word"))
+    long = frequent.groupBy("word").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK_SETS, F.col("words") / BLOCK_WORDS)).cast("int")
     long = saved(long.select("word", blocks.alias("blocks")).where("blocks > 1"), "long-lists")
     named = words.select(
@@ -297,14 +314,14 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFr
     """
     keyed = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("row_key"))
     named = docs.select(row_key("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    counts = _word_counts(docs)
-    lines = named.mapInArrow(_describe(counts, percent), _LINE)
+    grades = _word_grades(docs)
+    lines = named.mapInArrow(_describe(grades, percent), _LINE)
     first = F.min(F.struct("doc_id", "row_key", "line")).alias("first")
-    sets = saved(lines.groupBy("set_key", "size", "even", "odd").agg(first, F.min("own").alias("own"), F.min("prefix").alias("prefix")), "line-sets")
+    sets = saved(lines.groupBy("set_key", "size", "even", "odd").agg(first, F.min("own").alias("own"), F.min("often").alias("often"), F.min("prefix").alias("prefix")), "line-sets")
     met = saved(_by_list(_prefix_lists(sets)).mapInArrow(_with_partners(percent), "meeting long, set_key long, place long"), "line-meetings")
     # A document lists its own lines only, so no list is longer than the document.
     chosen = sets.join(met.select("set_key").distinct(), "set_key").groupBy("first.row_key").agg(F.collect_list(F.struct("set_key", "first.line")).alias("chosen"))
-    words = named.join(chosen, "row_key").mapInArrow(_chosen_sets(counts), "set_key long, doc_id long, row_key long, line int, words array<long>")
+    words = named.join(chosen, "row_key").mapInArrow(_chosen_sets(grades), "set_key long, doc_id long, row_key long, line int, words array<long>")
     links = _by_list(met.join(words.dropDuplicates(["set_key"]), "set_key")).mapInArrow(_links_in_lists(percent), "set_key long, links long, late boolean")
     links = links.groupBy("set_key").agg(F.sum("links").alias("links"), F.max("late").alias("late"))
     judged = sets.join(links, "set_key", "left").select("first.row_key", "first.line", F.coalesce("links", F.lit(0)).alias("links"), "late")
