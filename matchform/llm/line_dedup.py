@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.common import row_key, saved
-from matchform.llm.words import Slice, mix, split_words, text_slices
+from matchform.llm.words import WHITE_SPACE, Slice, mix, split_words, text_slices
 
 SIMILARITY_PERCENT = 80
 # Words are counted in this many places; words that share one only order less well.
@@ -138,12 +138,13 @@ def _chosen_sets(grades: np.ndarray):
 
     def run(batches):
         for batch in batches:
-            lists, chosen = _lines(batch.column("text")), batch.column("chosen")
+            lists, chosen = _lines(pc.struct_field(batch.column("row"), "text")), batch.column("chosen")
             wanted = chosen.flatten()
             set_key, line = (pc.struct_field(wanted, c) for c in ("set_key", "line"))
             parent = pc.list_parent_indices(chosen)
             at = np.array(lists.offsets, np.int64)[np.array(parent, np.int64)] + np.array(line, np.int64)
-            named = [set_key, batch.column("doc_id").take(parent), batch.column("row_key").take(parent), line]
+            doc_id = pc.struct_field(batch.column("row"), "doc_id").cast(pa.int64())
+            named = [set_key, doc_id.take(parent), batch.column("row_key").take(parent), line]
             for part in text_slices(lists.values.take(pa.array(at))):
                 row, key, _ = _rarest_first(part, grades)
                 ends = np.append(0, np.cumsum(np.bincount(row, minlength=part.rows))).astype(np.int32)
@@ -235,7 +236,7 @@ def _words_in_common(row: np.ndarray, key: np.ndarray, rows: int) -> np.ndarray:
 
 
 def _links_in_lists(percent: int):
-    """For each row, its links within its list, and whether one of them occurs earlier in the corpus."""
+    """For each line, its links within a list, and whether one of them occurs earlier in the corpus."""
 
     def run(batches):
         for table, of in _whole_lists(batches, 1 << 12):
@@ -266,9 +267,8 @@ def _links_in_lists(percent: int):
                 links[here] = linked.sum(axis=1)
                 late[here] = (linked & (rank[here] < rank[here, None])).any(axis=1)
             found = np.flatnonzero(links)
-            yield pa.RecordBatch.from_arrays(
-                [table.column("set_key").combine_chunks().take(pa.array(found)), pa.array(links[found]), pa.array(late[found])], names=["set_key", "links", "late"]
-            )
+            lines = table.select(["row_key", "line"]).take(pa.array(found))
+            yield from lines.append_column("links", pa.array(links[found])).append_column("late", pa.array(late[found])).to_batches()
 
     return run
 
@@ -321,19 +321,25 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFr
     met = saved(_by_list(_prefix_lists(sets)).mapInArrow(_with_partners(percent), "meeting long, set_key long, place long"), "line-meetings")
     # A document lists its own lines only, so no list is longer than the document.
     chosen = sets.join(met.select("set_key").distinct(), "set_key").groupBy("first.row_key").agg(F.collect_list(F.struct("set_key", "first.line")).alias("chosen"))
-    words = named.join(chosen, "row_key").mapInArrow(_chosen_sets(grades), "set_key long, doc_id long, row_key long, line int, words array<long>")
-    links = _by_list(met.join(words.dropDuplicates(["set_key"]), "set_key")).mapInArrow(_links_in_lists(percent), "set_key long, links long, late boolean")
-    links = links.groupBy("set_key").agg(F.sum("links").alias("links"), F.max("late").alias("late"))
-    judged = sets.join(links, "set_key", "left").select("first.row_key", "first.line", F.coalesce("links", F.lit(0)).alias("links"), "late")
-    found = judged.groupBy("row_key").agg(
-        F.sum("links").alias("n_links"), F.collect_list(F.when(F.coalesce("late", F.lit(False)), None).otherwise(F.col("line"))).alias("stay")
+    # Both joins with the documents use the same shuffle of whole rows.
+    words = keyed.join(chosen, "row_key").select("row", "row_key", "chosen")
+    words = words.mapInArrow(_chosen_sets(grades), "set_key long, doc_id long, row_key long, line int, words array<long>")
+    links = _by_list(met.join(words.dropDuplicates(["set_key"]), "set_key")).mapInArrow(_links_in_lists(percent), "row_key long, line int, links long, late boolean")
+    new = sets.select("first.row_key", "first.line", F.lit(0).cast("long").alias("links"), F.lit(None).cast("boolean").alias("late"))
+    found = new.union(links).groupBy("row_key").agg(
+        F.sum("links").alias("n_links"),
+        F.collect_list(F.when(F.col("late").isNull(), F.col("line"))).alias("new"),
+        F.collect_list(F.when(F.col("late"), F.col("line"))).alias("late"),
     )
+    found = found.select("row_key", "n_links", F.array_except("new", "late").alias("stay"))
     split = F.split(F.col("row.text"), "\n", -1)
-    stays = lambda line, i: ~line.rlike(r"[^\x20\x09-\x0D]") | F.array_contains(F.coalesce("stay", F.array().cast("array<int>")), i)
-    kept = F.filter(F.col("lines"), stays)
+    empty = F.array_compact(F.transform("lines", lambda line, i: F.when(F.btrim(line, F.lit(WHITE_SPACE.decode())) == "", i)))
+    stay = F.array_sort(F.concat(empty, F.coalesce("stay", F.array().cast("array<int>"))))
+    kept = F.transform("stay", lambda i: F.get("lines", i))
     return (
         keyed.join(found, "row_key", "left")
         .select("row", "n_links", "stay", split.alias("lines"))
+        .select("row", "n_links", "lines", stay.alias("stay"))
         .select("row", "n_links", "lines", kept.alias("kept"))
         .select(
             "row",

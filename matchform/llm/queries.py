@@ -105,7 +105,7 @@ def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def lines_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones, and how many similar lines its own have."""
-    found = line_dedup.repeated_lines(read_table(spark, folder, "documents"))
+    found = line_dedup.repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "n_lines", "n_removed", "n_links", "kept_text")
 
 
