@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and
 the folder of the other tables.  Its result is written and read again before
-the next stage, so a failed run can go on from the last finished stage.
+the next stage, so a lost executor never repeats the work of earlier stages.
+Each run starts with the first stage and writes new folders.
 """
 
 from __future__ import annotations
