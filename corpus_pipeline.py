@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.llm import decontamination, mixing, near_dedup, sharding, toxicity
-from matchform.llm.common import read_table, saved
+from matchform.llm.common import read_table
+from matchform.session import saved
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,24 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchform.session import work_folder
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    The rows are then fixed: a lost executor rereads them instead of running
-    the steps before them again.
-    """
-    path = work_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def in_fold(id_column: str, folds: int, fold: int) -> Column:
     """Whether a row belongs to one of ``folds`` stable parts; a null id counts as empty text."""
     text = F.coalesce(F.col(id_column).cast("string"), F.lit(""))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from matchform.llm.common import saved
+from matchform.session import saved
 
 # Turns that are worked off together.
 PIECE = 1 << 16

@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.common import map_text, saved
+from matchform.llm.common import map_text
 from matchform.llm.words import KeyTable, text_slices
+from matchform.session import saved
 
 CONTEXT_BYTES = 3
 # Labelled rows of a language that the fit reads at most, in expectation; they are chosen by a hash of their text.

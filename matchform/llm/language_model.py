@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.common import map_text, saved
+from matchform.llm.common import map_text
 from matchform.llm.words import KeyTable, Slice, Words, mix, split_words, text_slices
+from matchform.session import saved
 
 CLASSES = 96
 END = CLASSES - 1

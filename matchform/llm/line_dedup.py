@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.common import row_key, saved
+from matchform.llm.common import row_key
 from matchform.llm.words import WHITE_SPACE, Slice, mix, split_words, text_slices
+from matchform.session import saved
 
 SIMILARITY_PERCENT = 80
 # Words are counted in this many places; words that share one only order less well.

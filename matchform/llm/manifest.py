@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchform.llm.common import saved
+from matchform.session import saved
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # Children of a node.

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.common import saved
+from matchform.session import saved
 
 MARGINS = ("source", "language", "topic")
 # Default targets are the corpus's own shares to this power, which lifts the small ones.

@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.common import map_text, row_key, saved
-from matchform.llm.components import connected_components
+from matchform.llm.common import map_text, row_key
+from matchform.operators.components import connected_components
 from matchform.llm.words import mix, shingles, split_words, text_slices
+from matchform.session import saved
 
 RUN_WORDS = 5
 SIMILARITY_PERCENT = 85

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.common import saved
+from matchform.session import saved
 
 # With fewer pages, a text on all of them may as well be an article's own.
 FEWEST_PAGES = 10

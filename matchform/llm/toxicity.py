@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.common import filter_text, map_text, saved
+from matchform.llm.common import filter_text, map_text
 from matchform.llm.phrases import automaton
+from matchform.session import saved
 
 THRESHOLD = 0.3
 # Different labelled texts that the fit reads at most, in expectation; they are chosen by a hash.

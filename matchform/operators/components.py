@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.common import saved
+from matchform.session import saved
 
 
 def _min_neighbour(pairs: DataFrame) -> DataFrame:

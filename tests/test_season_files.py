@@ -17,6 +17,7 @@ from matchform.plans import features as feature_jobs
 from matchform.plans import season_features, season_files
 from matchform.plans import training as training_jobs
 from matchform.plans.inputs import latest_results, usable_ratings
+from matchform.session import checkpoint_root
 from matchform.sources import tables
 from matchform.sources.downloads import BOUND_LINES_CTE
 
@@ -157,6 +158,24 @@ def test_team_strengths_of_odd_tables(spark):
     assert strengths.team_strengths(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_leagues_are_solved_apart_and_large_ones_across_tasks(spark):
+    # Made-up results: in each season a small league and one where a single team meets many others.
+    schema = "Season string, HomeTeam string, AwayTeam string, FTHG int, FTAG int"
+    rows = [(s, f"a{i}", f"a{j}", (i * j) % 5, i % 3) for s in "yz" for i in range(6) for j in range(6) if i != j]
+    rows += [(s, "hub", f"b{i:02}", i % 4, 1) for s in "yz" for i in range(40)]
+    matches = spark.createDataFrame(rows, schema)
+    wanted = plain_strengths([(s, h, a, x - y) for s, h, a, x, y in rows])
+    stored = lambda: len(os.listdir(f"{checkpoint_root(spark)}/matchform/team_strengths"))
+    strengths.team_strengths(matches)
+    before = stored()
+    small = strengths.team_strengths(matches)
+    # One table holds all solutions; no round of a small league is a job of its own.
+    assert stored() == before + 1
+    for found in (small, strengths.team_strengths(matches, league_matches=35)):
+        found = {(r.Season, r.Team): (r.strength, r.home_advantage) for r in found.collect()}
+        assert found.keys() == wanted.keys() and all(np.allclose(found[key], wanted[key], atol=1e-5) for key in found)
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_version_history_matches_its_sql(spark, name):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
