@@ -34,5 +34,5 @@ class MatchFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
             landed = dataset.sparkSession.read.parquet(path)
             ratings, bound = cleaning.clean_team_ratings(landed), landed.count()
         rows = dataset.select("match_id", "loaded_at", *feat.FEATURE_INPUT_COLUMNS)
-        latest = cleaning.latest_match_results(rows)
+        latest = cleaning.latest_of_repeated(rows, "match_id", "loaded_at")
         return feat.match_features(latest, ratings, bound, self.getOrDefault(self.includeCurrent), feat.HotSeries.of(rows))

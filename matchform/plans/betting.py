@@ -114,7 +114,6 @@ def weekly_model_refresh(spark: SparkSession, folder: str) -> DataFrame:
     weeks = sorted(r.week for r in odds.select(F.to_date("captured_at").alias("week")).distinct().collect())
     rows = labelled_rows(spark, folder, include_current=False)
     fits = joint_fits.fit_before(rows, weeks)
-    rows.unpersist()
     latest = latest_results(spark, folder, feat.FEATURE_INPUT_COLUMNS)
 
     day = X.day_first_date("Date")
