@@ -50,3 +50,10 @@ def test_shuffled_ratings_give_the_same_features(spark, odd_dir):
     f = feature_inputs(spark, odd_dir)
     small, large = (feat.match_features(f.latest, f.ratings, bound, True, f.hot) for bound in (f.ratings_bound, None))
     assert sorted_rows(large) == sorted_rows(small)
+
+
+def test_stored_training_rows_are_those_of_a_single_pass(spark, sf_small):
+    for current in (True, False):
+        stored = training_jobs.labelled_rows(spark, sf_small, current)
+        assert "InMemoryRelation" not in stored._jdf.queryExecution().withCachedData().toString()
+        assert sorted_rows(stored) == sorted_rows(training_jobs.labelled_matches(spark, sf_small, current))
