@@ -5,7 +5,7 @@ unpenalized intercepts, where ``w_i`` is the balanced weight of row ``i``'s
 class (or 1).  MLlib minimizes the weighted *mean* loss plus
 ``regParam / 2 * ||B||^2``, so the same optimum is reached with
 ``regParam = 1 / (C * sum_i w_i)``.  The optimizer's steps are distributed
-aggregations over the cached training rows; only coefficients and gradient
+aggregations over the training rows, which MLlib caches; only coefficients and gradient
 sums reach the driver.
 
 A fitted model is one ``PipelineModel``: the standardizing stage (feature
@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
@@ -110,12 +109,8 @@ def fit_classifier(
     """Fit the logistic regression on already standardized rows."""
     weighted, n = with_weights(scaled_rows, balanced)
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(weighted)
-    assembled = assembled.select("features", "label", "w").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Balanced weights sum to the row count, as unit weights do.
-        return logistic_regression(regularization(n, c)).fit(assembled)
-    finally:
-        assembled.unpersist()
+    # Balanced weights sum to the row count, as unit weights do.  The optimizer caches the rows itself.
+    return logistic_regression(regularization(n, c)).fit(assembled.select("features", "label", "w"))
 
 
 def fit_outcome_model(
@@ -126,18 +121,15 @@ def fit_outcome_model(
     c: float = 1.0,
 ) -> PipelineModel:
     """Fit scaler and classifier on the training rows of ``labelled`` as one pipeline model."""
-    train = tr.train_rows(labelled).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        moments = tr.collect_moments(tr.feature_moments(train, features))
-        scaler = StandardizeFeatures(
-            featureCols=list(features),
-            means=[moments[f][0] for f in features],
-            stds=[moments[f][1] for f in features],
-            frameMode=frame_mode,
-        )
-        classifier = fit_classifier(scaler.transform(train), features, balanced, c)
-    finally:
-        train.unpersist()
+    train = tr.train_rows(labelled)
+    moments = tr.collect_moments(tr.feature_moments(train, features))
+    scaler = StandardizeFeatures(
+        featureCols=list(features),
+        means=[moments[f][0] for f in features],
+        stds=[moments[f][1] for f in features],
+        frameMode=frame_mode,
+    )
+    classifier = fit_classifier(scaler.transform(train), features, balanced, c)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return PipelineModel(stages=[scaler, assembler, classifier])
 
