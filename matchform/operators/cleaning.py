@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from matchform.functions import expressions as X
 from matchform.functions import sql as S
 from matchform.operators.joins import BROADCAST_ROW_LIMIT
-from matchform.operators.windows import ID_SPAN, rank_in_groups
+from matchform.operators.windows import ID_SPAN, dealt, rank_in_groups
 from matchform.session import saved
 
 RATING_COLUMNS = ("Team", "Overall", "Attack", "Midfield", "Defense")
@@ -50,12 +50,14 @@ def latest_versions(df: DataFrame, key: str | Sequence[str], order: str) -> Data
 def latest_of_repeated(stored: DataFrame, key: str, order: str, most_repeated: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """The rows of :func:`latest_versions` for a stored table in which few keys have several rows.
 
-    A count of the keys alone finds those with several rows.  All other rows
+    A count of the keys alone finds those with several rows; as few repeat,
+    they are not combined before their shuffle.  All other rows
     are current as they stand and pass without a sort or a shuffle.  Where
     more than ``most_repeated`` keys are repeated, every row goes through
     :func:`latest_versions`.
     """
-    repeated = saved(stored.groupBy(key).count().where("count > 1").select(key), "repeated_keys")
+    keys = dealt(stored.select(key), [key], stored.count())
+    repeated = saved(keys.groupBy(key).count().where("count > 1").select(key), "repeated_keys")
     if repeated.count() > most_repeated:
         return latest_versions(stored, key, order)
     marked = stored.join(F.broadcast(repeated.withColumn("_several", F.lit(True))), key, "left")

@@ -24,7 +24,7 @@ from matchform.functions import expressions as X
 from matchform.functions import sql as S
 from matchform.operators.cleaning import RATING_VALUES, dated_matches
 from matchform.operators.joins import is_broadcast, lookup_join
-from matchform.operators.windows import HOT_SERIES_ROWS, hot_series_by_venue, with_trailing_means
+from matchform.operators.windows import HOT_SERIES_ROWS, dealt, hot_series_by_venue, with_trailing_means
 
 # The ten model features, in model order.
 FEATURES = (
@@ -72,19 +72,21 @@ FEATURE_INPUT_COLUMNS = (
 
 @dataclass(frozen=True)
 class HotSeries:
-    """(Season, team) series of each venue long enough to be cut into chunks, and the chunk size."""
+    """(Season, team) series of each venue long enough to be cut into chunks, the chunk size, and a bound on all rows."""
 
     home: tuple = ()
     away: tuple = ()
     chunk_rows: int = HOT_SERIES_ROWS
+    rows: int = 0
 
     @classmethod
     def of(cls, raw: DataFrame, hot_rows: int = HOT_SERIES_ROWS) -> HotSeries:
         # No series can be longer than the table; a Parquet count reads footers only.
-        if raw.count() <= hot_rows:
-            return cls()
+        rows = raw.count()
+        if rows <= hot_rows:
+            return cls(rows=rows)
         found = hot_series_by_venue(raw, hot_rows)
-        return cls(tuple(found["HomeTeam"]), tuple(found["AwayTeam"]), hot_rows)
+        return cls(tuple(found["HomeTeam"]), tuple(found["AwayTeam"]), hot_rows, rows)
 
 
 def frame_bounds(rows: int, include_current: bool) -> tuple[int, int]:
@@ -111,23 +113,24 @@ def _series_means(stats, flag: str, flag_out: str, include_current: bool) -> dic
 
 
 def with_home_form(
-    matches: DataFrame, include_current: bool = True, hot=(), chunk_rows: int = HOT_SERIES_ROWS
+    matches: DataFrame, include_current: bool = True, hot=(), chunk_rows: int = HOT_SERIES_ROWS, rows: int = 0
 ) -> DataFrame:
     """Add the home team's five-match form means and three-match win share.
 
     ``hot`` lists (Season, HomeTeam) series to split into chunks of about
-    ``chunk_rows`` rows (see :mod:`matchform.operators.windows`).
+    ``chunk_rows`` rows, and ``rows`` bounds the number of matches (see
+    :mod:`matchform.operators.windows`).
     """
     means = _series_means(HOME_FORM, "Home_Win", "Home_Last3_Wins", include_current)
-    return with_trailing_means(matches, "HomeTeam", means, hot, chunk_rows)
+    return with_trailing_means(matches, "HomeTeam", means, hot, chunk_rows, rows)
 
 
 def with_away_form(
-    matches: DataFrame, include_current: bool = True, hot=(), chunk_rows: int = HOT_SERIES_ROWS
+    matches: DataFrame, include_current: bool = True, hot=(), chunk_rows: int = HOT_SERIES_ROWS, rows: int = 0
 ) -> DataFrame:
     """Add the away team's five-match form means and three-match away-win share."""
     means = _series_means(AWAY_FORM, "Away_Win", "Away_Last3_Losses", include_current)
-    return with_trailing_means(matches, "AwayTeam", means, hot, chunk_rows)
+    return with_trailing_means(matches, "AwayTeam", means, hot, chunk_rows, rows)
 
 
 def with_form_differentials(df: DataFrame) -> DataFrame:
@@ -168,9 +171,11 @@ def with_ratings(matches: DataFrame, ratings: DataFrame, ratings_bound: int | No
     return _with_rating_differences(matches)
 
 
-def _with_side_ratings(matches: DataFrame, ratings: DataFrame, ratings_bound: int | None, side: str) -> DataFrame:
+def _with_side_ratings(matches: DataFrame, ratings: DataFrame, ratings_bound: int | None, side: str, rows: int = 0) -> DataFrame:
+    """``rows`` bounds the matches; with many, both tables are dealt alike by season and team."""
     named = ratings.select("Season", F.col("Team").alias(f"{side}Team"), *[F.col(c).alias(f"{side}_FIFA_{c}") for c in RATING_VALUES])
-    return lookup_join(matches, named, ["Season", f"{side}Team"], ratings_bound)
+    key = ["Season", f"{side}Team"]
+    return lookup_join(dealt(matches, key, rows), dealt(named, key, rows), key, ratings_bound)
 
 
 def _with_rating_differences(rated: DataFrame) -> DataFrame:
@@ -197,12 +202,13 @@ def feature_frame(
     hot = hot or HotSeries()
     df = with_points(dated_matches(latest))
     shuffled = ratings is not None and not is_broadcast(ratings_bound)
+    undealt = 0 if shuffled else hot.rows
     if shuffled:
-        df = _with_side_ratings(df, ratings, ratings_bound, "Home")
-    df = with_home_form(df, include_current, hot.home, hot.chunk_rows)
+        df = _with_side_ratings(df, ratings, ratings_bound, "Home", hot.rows)
+    df = with_home_form(df, include_current, hot.home, hot.chunk_rows, undealt)
     if shuffled:
-        df = _with_side_ratings(df, ratings, ratings_bound, "Away")
-    df = with_away_form(df, include_current, hot.away, hot.chunk_rows)
+        df = _with_side_ratings(df, ratings, ratings_bound, "Away", hot.rows)
+    df = with_away_form(df, include_current, hot.away, hot.chunk_rows, undealt)
     df = with_implied_probabilities(with_form_differentials(df))
     if shuffled:
         return _with_rating_differences(df)
@@ -233,25 +239,25 @@ def match_features(
 
 def rolling_home_form(latest: DataFrame, include_current: bool = True, hot: HotSeries | None = None) -> DataFrame:
     hot = hot or HotSeries()
-    df = with_home_form(with_points(dated_matches(latest)), include_current, hot.home, hot.chunk_rows)
+    df = with_home_form(with_points(dated_matches(latest)), include_current, hot.home, hot.chunk_rows, hot.rows)
     return df.select("match_id", "Season", "HomeTeam", *[name for name, _ in HOME_FORM])
 
 
 def rolling_away_form(latest: DataFrame, include_current: bool = True, hot: HotSeries | None = None) -> DataFrame:
     hot = hot or HotSeries()
-    df = with_away_form(with_points(dated_matches(latest)), include_current, hot.away, hot.chunk_rows)
+    df = with_away_form(with_points(dated_matches(latest)), include_current, hot.away, hot.chunk_rows, hot.rows)
     return df.select("match_id", "Season", "AwayTeam", *[name for name, _ in AWAY_FORM])
 
 
 def recent_home_win_rate(latest: DataFrame, include_current: bool = True, hot: HotSeries | None = None) -> DataFrame:
     hot = hot or HotSeries()
-    df = with_home_form(with_points(dated_matches(latest)), include_current, hot.home, hot.chunk_rows)
+    df = with_home_form(with_points(dated_matches(latest)), include_current, hot.home, hot.chunk_rows, hot.rows)
     return df.select("match_id", "Season", "HomeTeam", "Home_Last3_Wins")
 
 
 def recent_away_win_rate(latest: DataFrame, include_current: bool = True, hot: HotSeries | None = None) -> DataFrame:
     hot = hot or HotSeries()
-    df = with_away_form(with_points(dated_matches(latest)), include_current, hot.away, hot.chunk_rows)
+    df = with_away_form(with_points(dated_matches(latest)), include_current, hot.away, hot.chunk_rows, hot.rows)
     return df.select("match_id", "Season", "AwayTeam", "Away_Last3_Losses")
 
 
@@ -259,8 +265,8 @@ def form_differentials(latest: DataFrame, include_current: bool = True, hot: Hot
     """Goal, shots-on-target and points form differences before any null is filled."""
     hot = hot or HotSeries()
     df = with_points(dated_matches(latest))
-    df = with_home_form(df, include_current, hot.home, hot.chunk_rows)
-    df = with_form_differentials(with_away_form(df, include_current, hot.away, hot.chunk_rows))
+    df = with_home_form(df, include_current, hot.home, hot.chunk_rows, hot.rows)
+    df = with_form_differentials(with_away_form(df, include_current, hot.away, hot.chunk_rows, hot.rows))
     return df.select("match_id", "Season", "Diff_Goals", "Diff_Shots_Target", "Diff_Points")
 
 
@@ -430,7 +436,7 @@ def team_form_table(latest: DataFrame, hot: HotSeries | None = None) -> DataFram
         ("home", "HomeTeam", with_home_form, hot.home, 1),
         ("away", "AwayTeam", with_away_form, hot.away, 2),
     ):
-        form = fn(df, True, hot_keys, hot.chunk_rows).filter(F.col(team).isNotNull())
+        form = fn(df, True, hot_keys, hot.chunk_rows, hot.rows).filter(F.col(team).isNotNull())
         state = F.struct("match_date", "match_id", *[F.col(c[pick]).alias(c[0]) for c in FORM_TABLE_COLUMNS])
         last = form.groupBy("Season", F.col(team).alias("Team")).agg(
             F.count("*").alias("matches"), F.max(state).alias("_s")

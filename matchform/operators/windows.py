@@ -34,6 +34,20 @@ COUNTERS = 65_536
 # Number of window partitions that rows without a team are spread over.
 NULL_TEAM_SALT = 64
 ORDER = ("match_date", "match_id")
+# Rows that one task sorts in a large table; they fit in its memory.
+TASK_ROWS = 250_000
+
+
+def dealt(df: DataFrame, keys: Sequence[str], rows: int, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``df`` dealt by ``keys`` to so many tasks that each gets about ``task_rows`` of its ``rows``.
+
+    Tasks of a fixed number would get more rows as the table grows, and sorts
+    and groups that outgrow their memory go to disk.  Tables of a few tasks
+    are left to Spark.
+    """
+    if rows <= 4 * task_rows:
+        return df
+    return df.repartition(max(-(-rows // task_rows), df.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
 def hot_series(raw: DataFrame, team: str, hot_rows: int = HOT_SERIES_ROWS) -> list[tuple[str, str]]:
@@ -79,9 +93,9 @@ def _frame_means(spec: Window, means: Mapping[str, tuple[str, tuple[int, int]]])
     return {out: F.avg(src).over(spec.rowsBetween(lo, hi)) for out, (src, (lo, hi)) in means.items()}
 
 
-def _plain(df: DataFrame, team: str, means) -> DataFrame:
+def _plain(df: DataFrame, team: str, means, rows: int = 0) -> DataFrame:
     salt = F.when(F.col(team).isNull(), F.pmod(F.xxhash64("match_id"), F.lit(NULL_TEAM_SALT))).otherwise(F.lit(0))
-    salted = df.withColumn("_salt", salt)
+    salted = dealt(df.withColumn("_salt", salt), ["Season", team, "_salt"], rows)
     spec = Window.partitionBy("Season", team, "_salt").orderBy(*ORDER)
     known = F.col(team).isNotNull()
     cols = {out: F.when(known, c) for out, c in _frame_means(spec, means).items()}
@@ -117,20 +131,22 @@ def with_trailing_means(
     means: Mapping[str, tuple[str, tuple[int, int]]],
     hot: Sequence[tuple[str, str]] = (),
     chunk_rows: int = HOT_SERIES_ROWS,
+    rows: int = 0,
 ) -> DataFrame:
     """Add ``out = mean of src over rows (lo, hi) of the team's series`` for each entry of ``means``.
 
     ``hot`` lists the (Season, team) keys to split into chunks of about
-    ``chunk_rows`` rows (see :func:`hot_series`).
+    ``chunk_rows`` rows (see :func:`hot_series`).  ``rows`` bounds the rows of
+    ``df`` (see :func:`dealt`); 0 leaves the tasks to Spark.
     """
     if not hot:
-        return _plain(df, team, means)
+        return _plain(df, team, means, rows)
     keys = df.sparkSession.createDataFrame(list(hot), f"Season string, {team} string")
     # The hot list holds at most rows / HOT_SERIES_ROWS keys.
     keys = F.broadcast(keys)
     cold = df.join(keys, ["Season", team], "left_anti")
     warm = df.join(keys, ["Season", team], "left_semi")
-    return _plain(cold, team, means).unionByName(_chunked(warm, team, means, chunk_rows))
+    return _plain(cold, team, means, rows).unionByName(_chunked(warm, team, means, chunk_rows))
 
 
 # Match ids that one window partition ranks at most.

@@ -57,3 +57,19 @@ def test_stored_training_rows_are_those_of_a_single_pass(spark, sf_small):
         stored = training_jobs.labelled_rows(spark, sf_small, current)
         assert "InMemoryRelation" not in stored._jdf.queryExecution().withCachedData().toString()
         assert sorted_rows(stored) == sorted_rows(training_jobs.labelled_matches(spark, sf_small, current))
+
+
+def test_sorts_of_large_tables_get_tasks_by_their_rows(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(windows.dealt, "__defaults__", (200,))
+    f = feature_inputs(spark, sf_small)
+    rows = f.hot.rows
+    wanted = max(-(-rows // 200), spark.sparkContext.defaultParallelism)
+    for bound in (f.ratings_bound, None):
+        frame = feat.match_features(f.latest, f.ratings, bound, True, f.hot)
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        for team in ("HomeTeam", "AwayTeam"):
+            # One exchange of the matches for each venue, the ratings have their own.
+            dealt = re.findall(rf"Exchange hashpartitioning\(Season#\d+, {team}#\d+(?:, _salt#\d+L)?, (\d+)\)", plan)
+            assert dealt == [str(wanted)] * (1 if bound else 2)
+    plain = feat.match_features(f.latest, f.ratings, f.ratings_bound, True, feat.HotSeries())
+    assert sorted_rows(frame) == sorted_rows(plain)
