@@ -19,6 +19,7 @@ from matchform.functions import expressions as X
 from matchform.functions import sql as S
 from matchform.operators import features as feat
 from matchform.operators.cleaning import LATEST_FIXTURE_ODDS_CTE, dated_matches
+from matchform.session import saved
 
 HOME_STATE = [name for name, _ in feat.HOME_FORM] + ["Home_Last3_Wins"]
 AWAY_STATE = [name for name, _ in feat.AWAY_FORM] + ["Away_Last3_Losses"]
@@ -79,8 +80,13 @@ def fixture_features(
     ``hot`` lists the series of the history to split into chunks.
     """
     hot = hot or feat.HotSeries()
-    history = feat.with_home_form(feat.with_points(dated_matches(latest)), True, hot.home, hot.chunk_rows)
-    history = feat.with_away_form(history, True, hot.away, hot.chunk_rows)
+    # Both venues, the seasons and the result read the fixtures, which come from a join with all matches.
+    fixtures = saved(fixtures, "fixtures")
+    # A season's form comes from its own matches only.
+    seasons = F.broadcast(fixtures.select("Season").distinct())
+    latest = latest.join(seasons, "Season", "left_semi")
+    history = feat.with_home_form(feat.with_points(dated_matches(latest)), True, hot.home, hot.chunk_rows, hot.rows)
+    history = feat.with_away_form(history, True, hot.away, hot.chunk_rows, hot.rows)
     home = _asof_state(history, fixtures, "HomeTeam", HOME_STATE)
     away = _asof_state(history, fixtures, "AwayTeam", AWAY_STATE)
     out = fixtures.join(home, ["Season", "HomeTeam", "match_date"], "left").join(
