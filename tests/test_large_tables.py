@@ -7,6 +7,8 @@ import pytest
 
 from matchform.operators import cleaning, windows
 from matchform.operators import features as feat
+from matchform.plans import betting as betting_jobs
+from matchform.plans import model_reports
 from matchform.plans import training as training_jobs
 from matchform.plans.inputs import feature_inputs
 from matchform.sources import tables
@@ -73,3 +75,11 @@ def test_sorts_of_large_tables_get_tasks_by_their_rows(spark, sf_small, monkeypa
             assert dealt == [str(wanted)] * (1 if bound else 2)
     plain = feat.match_features(f.latest, f.ratings, f.ratings_bound, True, feat.HotSeries())
     assert sorted_rows(frame) == sorted_rows(plain)
+
+
+def test_form_is_computed_for_the_seasons_asked_for(spark, sf_small):
+    fixtures = betting_jobs.prematch_fixture_features(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    known = model_reports.features_as_known(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in fixtures and "LeftSemi" in known
+    # Fixtures are found once, not again for each venue.
+    assert "fixture_odds.parquet" not in fixtures
