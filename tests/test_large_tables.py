@@ -3,9 +3,10 @@
 import datetime as dt
 import re
 
+import numpy as np
 import pytest
 
-from matchform.operators import cleaning, windows
+from matchform.operators import cleaning, joint_fits, windows
 from matchform.operators import features as feat
 from matchform.plans import betting as betting_jobs
 from matchform.plans import model_reports
@@ -83,3 +84,12 @@ def test_form_is_computed_for_the_seasons_asked_for(spark, sf_small):
     assert "LeftSemi" in fixtures and "LeftSemi" in known
     # Fixtures are found once, not again for each venue.
     assert "fixture_odds.parquet" not in fixtures
+
+
+def test_symmetric_sums_of_a_fit_are_computed_once():
+    # Made-up rows: ten features and the constant, one fit that uses them all.
+    x = np.column_stack([np.random.default_rng(1).normal(size=(50, 10)), np.ones(50)])
+    sums = joint_fits._derivatives(np.ones((1, 3)), np.zeros((1, 3, 11)))(x, np.arange(50) % 3, np.ones((50, 1)))
+    # The loss, three gradients, and half of each of six symmetric blocks with its diagonal.
+    assert sums.shape == (1, 1 + 3 * 11 + 6 * 66)
+    assert np.allclose(sums[0, 34:100], (x.T @ x)[np.triu_indices(11)] * 2 / 9)
