@@ -8,6 +8,7 @@ import pytest
 
 from matchform.operators import cleaning, joint_fits, windows
 from matchform.operators import features as feat
+from matchform.operators import training as tr
 from matchform.plans import betting as betting_jobs
 from matchform.plans import model_reports
 from matchform.plans import training as training_jobs
@@ -93,3 +94,10 @@ def test_symmetric_sums_of_a_fit_are_computed_once():
     # The loss, three gradients, and half of each of six symmetric blocks with its diagonal.
     assert sums.shape == (1, 1 + 3 * 11 + 6 * 66)
     assert np.allclose(sums[0, 34:100], (x.T @ x)[np.triu_indices(11)] * 2 / 9)
+
+
+def test_rows_are_not_moved_to_find_their_folds(spark, sf_small):
+    rows = tr.train_rows(training_jobs.labelled_rows(spark, sf_small))
+    placed = tr.with_folds(rows)
+    assert "Exchange hashpartitioning" not in placed._jdf.queryExecution().executedPlan().toString()
+    assert placed.columns == [*rows.columns, "fold"] and placed.count() == rows.count()
