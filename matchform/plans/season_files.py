@@ -14,7 +14,7 @@ from matchform.operators.joins import lookup_join
 from matchform.plans.betting import BET_COLUMNS, score_fixture_rows, write_bets
 from matchform.plans.inputs import latest_results, usable_ratings
 from matchform.plans.ingest import parse_downloads
-from matchform.session import work_folder
+from matchform.session import saved, work_folder
 from matchform.sources import csv_files, store, tables
 
 STORED_COLUMNS = ("match_id", "Season", "HomeTeam", "AwayTeam", "match_date", *feat.FEATURES)
@@ -34,10 +34,11 @@ def downloaded_matches(spark: SparkSession, folder: str, quarantine_path: str |
     linkage.canonical_names(good, *landed).write.parquet(path)
     names = spark.read.parquet(path)
     bound = names.count()
-    # Each match lands many times; only its distinct names go on.
-    known = landed[0].union(landed[1]).groupBy(*sides).agg(F.min("match_id").alias("match_id"))
-    lines = linkage.latest_lines(linkage.with_match_key(good, names, bound))
-    matches = linkage.with_lasting_ids(lines, linkage.with_match_key(known, names, bound))
+    lines = saved(linkage.latest_lines(linkage.with_match_key(good, names, bound)), "download_lines")
+    # Only the ids of downloaded matches are asked for.
+    known = linkage.with_match_key(landed[0].union(landed[1]), names, bound)
+    known = lookup_join(known, lines.select(*linkage.MATCH_KEY), linkage.MATCH_KEY, lines.count(), "left_semi")
+    matches = linkage.with_lasting_ids(lines, known)
     path = work_folder(spark, "downloaded_matches")
     matches.drop("_home", "_away", "reason").write.parquet(path)
     return spark.read.parquet(path)
@@ -96,11 +97,9 @@ def weekly_betting_run(
     results = spark.read.parquet(store.publish(merged_results(spark, folder), results_root or work_folder(spark, "merged_results")))
     ratings, bound = usable_ratings(spark, folder)
     hot = feat.HotSeries.of(results)
-    rows = tr.labelled_features(feat.feature_frame(results, ratings, bound, False, hot)).persist()
-    try:
-        fitted = model.fit_outcome_model(rows, frame_mode=model.FRAME_MODE_PREMATCH)
-    finally:
-        rows.unpersist()
+    # Cached rows would take the memory that sorts and the fit need.
+    rows = saved(tr.labelled_features(feat.feature_frame(results, ratings, bound, False, hot)), "labelled_rows")
+    fitted = model.fit_outcome_model(rows, frame_mode=model.FRAME_MODE_PREMATCH)
     model.save_model(fitted, model_path or work_folder(spark, "prematch_model"))
     fixtures = betting.unplayed_fixtures(cleaning.latest_fixture_odds(tables.fixture_odds(spark, folder)), results)
     frame = betting.finish_fixture_features(betting.fixture_features(fixtures, results, ratings, bound, hot), BET_COLUMNS[1:3] + ("B365H",))

@@ -6,11 +6,11 @@ import re
 import numpy as np
 import pytest
 
-from matchform.operators import cleaning, joint_fits, windows
+from matchform.operators import cleaning, joint_fits, linkage, windows
 from matchform.operators import features as feat
 from matchform.operators import training as tr
 from matchform.plans import betting as betting_jobs
-from matchform.plans import model_reports
+from matchform.plans import model_reports, season_files
 from matchform.plans import training as training_jobs
 from matchform.plans.inputs import feature_inputs
 from matchform.sources import tables
@@ -101,3 +101,12 @@ def test_rows_are_not_moved_to_find_their_folds(spark, sf_small):
     placed = tr.with_folds(rows)
     assert "Exchange hashpartitioning" not in placed._jdf.queryExecution().executedPlan().toString()
     assert placed.columns == [*rows.columns, "fold"] and placed.count() == rows.count()
+
+
+def test_only_ids_of_downloaded_matches_are_looked_up(spark, sf_small, monkeypatch):
+    asked = []
+    find = linkage.with_lasting_ids
+    monkeypatch.setattr(linkage, "with_lasting_ids", lambda matches, known: asked.append((matches, known)) or find(matches, known))
+    season_files.downloaded_matches(spark, sf_small)
+    [(matches, known)] = asked
+    assert known.count() and known.join(matches, list(linkage.MATCH_KEY), "left_anti").isEmpty()
