@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from matchform.operators import cleaning, joint_fits, linkage, windows
 from matchform.operators import features as feat
@@ -16,7 +17,6 @@ from matchform.plans.inputs import feature_inputs
 from matchform.sources import tables
 
 
-
 def sorted_rows(df):
     return sorted(map(tuple, df.collect()), key=str)
 
@@ -96,6 +96,14 @@ def test_symmetric_sums_of_a_fit_are_computed_once():
     assert np.allclose(sums[0, 34:100], (x.T @ x)[np.triu_indices(11)] * 2 / 9)
 
 
+def test_models_of_many_days_keep_no_copy_of_the_rows(spark, sf_small, monkeypatch):
+    rows = training_jobs.labelled_rows(spark, sf_small, include_current=False)
+    last, first = rows.agg(F.max("match_date"), F.date_sub(F.max("match_date"), 200)).first()
+    monkeypatch.setattr(type(rows), "persist", lambda *_: pytest.fail("a copy of the rows was cached"))
+    fits = joint_fits.fit_before(rows, [last, first])
+    assert [fit.rows for fit in fits] == [rows.where(F.col("match_date") < day).count() for day in (last, first)]
+
+
 def test_rows_are_not_moved_to_find_their_folds(spark, sf_small):
     rows = tr.train_rows(training_jobs.labelled_rows(spark, sf_small))
     placed = tr.with_folds(rows)
