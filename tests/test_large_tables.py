@@ -104,6 +104,24 @@ def test_models_of_many_days_keep_no_copy_of_the_rows(spark, sf_small, monkeypat
     assert [fit.rows for fit in fits] == [rows.where(F.col("match_date") < day).count() for day in (last, first)]
 
 
+def test_sums_of_a_fit_do_not_depend_on_the_blocks(monkeypatch):
+    # Made-up rows, two fits with scores of their own; each uses some of the rows.
+    random = np.random.default_rng(2)
+    x, label = np.column_stack([random.normal(size=(60, 10)), np.ones(60)]), random.integers(0, 3, 60)
+    weights, scores, used = random.random((2, 3)), random.normal(size=(2, 3, 11)), random.integers(0, 2, (60, 2))
+    monkeypatch.setattr(joint_fits, "BLOCK_ROWS", 7)
+    sums = joint_fits._derivatives(weights, scores)(x, label, used)
+    for fit in range(2):
+        chance = np.exp(x @ scores[fit].T)
+        chance /= chance.sum(1, keepdims=True)
+        weight = weights[fit, label] * used[:, fit]
+        gradient = ((chance - np.eye(3)[label]) * weight[:, None]).T @ x
+        bends = [weight * chance[:, a] * ((a == b) - chance[:, b]) for a, b in joint_fits.PAIRS]
+        hessian = [((x * bend[:, None]).T @ x)[np.triu_indices(11)] for bend in bends]
+        loss = -(weight * np.log(chance[np.arange(60), label])).sum()
+        assert np.allclose(sums[fit], [loss, *gradient.ravel(), *np.ravel(hessian)])
+
+
 def test_rows_are_not_moved_to_find_their_folds(spark, sf_small):
     rows = tr.train_rows(training_jobs.labelled_rows(spark, sf_small))
     placed = tr.with_folds(rows)
