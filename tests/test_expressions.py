@@ -17,6 +17,13 @@ def test_day_first_dates(spark):
     assert got == [aug6, aug6, aug6, aug6, None, None, None, None, None, dt.date(2020, 2, 29)]
 
 
+def test_dates_without_outer_space_are_read_without_stripping(spark):
+    df = spark.createDataFrame([("06/08/2021\n",), ("06/08/2021\n1",), ("31/02/21",)], "d string")
+    dates = df.select(X.day_first_date("d").alias("date"))
+    assert [r.date for r in dates.collect()] == [dt.date(2021, 8, 6), None, None]
+    assert "CASE WHEN RLIKE(d#" in dates._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_strip_outer_space_keeps_inner_text(spark):
     df = spark.createDataFrame([("\t Queen's Park　",), ("  B ",), ("A B",), (None,)], "t string")
     got = [r[0] for r in df.select(X.strip_outer_space("t")).collect()]
